@@ -69,7 +69,9 @@ def restore_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, catalog = _inputs(spark, data_dir)
     tables = [r.table_name for r in catalog.select("table_name").distinct().collect()]
     schemas = {t: restore.catalog_schema(catalog, t) for t in tables}
-    return restore.rejects(restore.records(lines), schemas, zone=ZONE)
+    # Assembled once to the shared checkpoint folder; each table's check reads it.
+    recs = restore.records(lines).checkpoint()
+    return restore.rejects(recs, schemas, zone=ZONE)
 
 
 def unparsed_dates_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,7 @@ from tidewater.functions.dates import date_order_class, normalize_date
 from tidewater.functions.joins import join_small
 from tidewater.functions.types import (
     cast_text,
+    needs_normalizing,
     data_type_of,
     is_date_type,
     spark_type_column,
@@ -103,7 +104,9 @@ def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: i
         "own_last", F.when(F.col("bp") == 0, F.col("bl0")).otherwise(F.col("bl1")))
     blocks = blocks.select("file_name", "blk", "bp",
                            F.max("own_last").over(prior).alias("carry"))
-    lines = join_small(q, blocks, ["file_name", "blk"], "inner")
+    # Both sides are already partitioned by file and block, so only the
+    # per-block rows move.
+    lines = q.join(blocks, ["file_name", "blk"], "inner")
     state = (F.col("bp") + F.col("e")) % 2
     lines = lines.select(
         "file_name", "line_no", "text",
@@ -119,8 +122,7 @@ def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: i
     parts = lines.filter(~(F.col("is_start") & ~F.col("ends_open")))
     stats = (parts.groupBy("file_name", "record_line")
              .agg((F.sum("commas") + 1).cast("int").alias("field_count")))
-    good = (join_small(stats, file_headers.select("file_name", "header_count"),
-                       ["file_name"], "inner")
+    good = (stats.join(file_headers.select("file_name", "header_count"), ["file_name"], "inner")
             .filter(F.col("field_count") == F.col("header_count"))
             .select("file_name", "record_line"))
     texts = (parts.join(good, ["file_name", "record_line"], "left_semi")
@@ -175,7 +177,7 @@ def field_values(recs: DataFrame) -> DataFrame:
     ).select(
         "file_name", "line_no", "table_name",
         (F.col("pos") + 1).alias("position"),
-        F.element_at("header", F.col("pos") + 1).alias("column_name"),
+        F.try_element_at("header", F.col("pos") + 1).alias("column_name"),
         F.nullif(F.col("field"), F.lit("")).alias("value"),
     )
 
@@ -224,34 +226,74 @@ def _bound_positions(header: Column, schema: T.StructType) -> list[Column]:
     return [F.array_position(low, F.lit(f.name.lower())).cast("int") for f in schema.fields]
 
 
-def typed_records(recs: DataFrame, schema: T.StructType, *, zone: str = "UTC",
-                  day_first: bool = False) -> DataFrame:
-    """Well-formed records of one target table converted to ``schema``.
+def classify(recs: DataFrame, schema: T.StructType, *, zone: str = "UTC",
+             day_first: bool = False) -> DataFrame:
+    """Every record of one target table, converted and judged.
 
-    Columns: ``file_name, line_no``, every target column typed, ``ok`` and
-    ``bad_column`` (the first header column, in header order, whose non-NULL
-    value does not convert).
+    Columns: ``file_name, line_no``, every target column typed (NULL for a
+    rejected record), ``reason`` (NULL when kept, ``field_count`` or
+    ``bad_value``) and ``column_name`` (for ``bad_value``: the first header
+    column, in header order, whose non-NULL value does not convert).
+
+    The conversion runs in stages (raw text, normalised dates, typed values,
+    checks) so every expression is computed once per value. Use ``split`` to
+    separate kept rows from rejected records.
     """
-    wf = well_formed(recs)
     positions = _bound_positions(F.col("header"), schema)
-    wf = wf.select("file_name", "line_no", "header", "fields",
-                   *[p.alias(f"__p{i}") for i, p in enumerate(positions)])
-    typed, oks, fails = [], [], []
+    n = len(schema.fields)
+    wf = (F.col("field_count") == F.col("header_count"))
+    base = recs.select(
+        "file_name", "line_no", "header", wf.alias("__wf"),
+        F.when(wf, split_fields(F.col("text"))).alias("fields"),
+        *[p.alias(f"__p{i}") for i, p in enumerate(positions)])
+    raw = base.select(
+        "file_name", "line_no", "header", "__wf", *[f"__p{i}" for i in range(n)],
+        *[F.when(F.col(f"__p{i}") > 0,
+                 F.nullif(F.try_element_at("fields", F.col(f"__p{i}")), F.lit("")))
+          .alias(f"__r{i}") for i in range(n)])
+    dated = [i for i, f in enumerate(schema.fields) if needs_normalizing(f.dataType)]
+    raw = raw.select("*", *[normalize_date(F.col(f"__r{i}"), zone=zone,
+                                           day_first=day_first).alias(f"__n{i}")
+                            for i in dated])
+    values, oks = [], []
     for i, f in enumerate(schema.fields):
-        pos = F.col(f"__p{i}")
-        raw = F.when(pos > 0, F.nullif(F.element_at("fields", pos), F.lit("")))
-        value, ok = cast_text(raw, f.dataType, zone=zone, day_first=day_first)
-        typed.append(value.alias(f.name))
-        oks.append(ok)
-        fails.append(F.when(~ok, F.struct(pos.alias("p"), F.element_at("header", pos).alias("c"))))
-    all_ok = oks[0]
-    for ok in oks[1:]:
-        all_ok = all_ok & ok
-    return wf.select(
-        "file_name", "line_no", *typed,
-        all_ok.alias("ok"),
-        F.array_min(F.array(*fails))["c"].alias("bad_column"),
-    )
+        norm = F.col(f"__n{i}") if i in dated else None
+        value, ok = cast_text(F.col(f"__r{i}"), f.dataType, zone=zone, normalized=norm)
+        values.append(value.alias(f.name))
+        oks.append(ok.alias(f"__ok{i}"))
+    typed = raw.select("file_name", "line_no", "header", "__wf",
+                       *[f"__p{i}" for i in range(n)], *values, *oks)
+    all_ok = F.col("__ok0")
+    for i in range(1, n):
+        all_ok = all_ok & F.col(f"__ok{i}")
+    fails = [F.when(~F.col(f"__ok{i}"),
+                    F.struct(F.col(f"__p{i}").alias("p"),
+                             F.try_element_at("header", F.col(f"__p{i}")).alias("c")))
+             for i in range(n)]
+    reason = (F.when(~F.col("__wf"), F.lit("field_count"))
+              .when(~all_ok, F.lit("bad_value")))
+    judged = typed.select(
+        "file_name", "line_no", *schema.fieldNames(), reason.alias("reason"),
+        F.when(F.col("__wf"), F.array_min(F.array(*fails))["c"]).alias("column_name"))
+    kept = F.col("reason").isNull()
+    return judged.select(
+        "file_name", "line_no",
+        *[F.when(kept, F.col(f"`{name}`")).alias(name) for name in schema.fieldNames()],
+        "reason", F.when(F.col("reason") == "bad_value", F.col("column_name"))
+        .alias("column_name"))
+
+
+def split(classified: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, rejected records) of a ``classify`` result.
+
+    The judged records are checkpointed to the shared work folder first, so
+    the conversion runs once and both parts read its result.
+    """
+    judged = classified.checkpoint()
+    kept = judged.filter(F.col("reason").isNull()).select("file_name", "line_no", *columns)
+    rejected = judged.filter(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "reason", "column_name")
+    return kept, rejected
 
 
 def rejects(recs: DataFrame, schemas: dict[str, T.StructType], *, zone: str = "UTC",
@@ -261,26 +303,25 @@ def rejects(recs: DataFrame, schemas: dict[str, T.StructType], *, zone: str = "U
     ``schemas`` maps table names to target schemas; files of other tables
     are checked for their field count only.
     """
-    parts = [malformed(recs).select(
+    parts = [malformed(recs.filter(~F.col("table_name").isin(list(schemas)))).select(
         "file_name", "line_no", F.lit("field_count").alias("reason"),
         F.lit(None).cast("string").alias("column_name"))]
     for table, schema in schemas.items():
-        t = typed_records(recs.filter(F.col("table_name") == table), schema, zone=zone,
+        judged = classify(recs.filter(F.col("table_name") == table), schema, zone=zone,
                           day_first=day_first)
-        parts.append(t.filter(~F.col("ok")).select(
-            "file_name", "line_no", F.lit("bad_value").alias("reason"),
-            F.col("bad_column").alias("column_name")))
+        parts.append(judged.select("file_name", "line_no", "reason", "column_name"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.checkpoint().filter(F.col("reason").isNotNull())
 
 
 def kept_rows(recs: DataFrame, schema: T.StructType, *, zone: str = "UTC",
               day_first: bool = False) -> DataFrame:
     """Typed rows of the kept records, with ``file_name`` and ``line_no``."""
-    t = typed_records(recs, schema, zone=zone, day_first=day_first)
-    return t.filter("ok").select("file_name", "line_no", *schema.fieldNames())
+    kept, _ = split(classify(recs, schema, zone=zone, day_first=day_first),
+                    schema.fieldNames())
+    return kept
 
 
 # ------------------------------------------------------------- reports
@@ -334,10 +375,8 @@ def restore_table(lines: DataFrame, schema: T.StructType, *, zone: str = "UTC",
                   day_first: bool = False) -> tuple[DataFrame, DataFrame]:
     """(kept typed rows, rejected records) of backup lines for one table."""
     recs = records(lines, multiline=multiline)
-    kept = kept_rows(recs, schema, zone=zone, day_first=day_first)
-    rej = rejects(recs.withColumn("table_name", F.lit("__target")), {"__target": schema},
-                  zone=zone, day_first=day_first)
-    return kept, rej
+    return split(classify(recs, schema, zone=zone, day_first=day_first),
+                 schema.fieldNames())
 
 
 def lines_of_table(lines: DataFrame, table: str) -> DataFrame:
@@ -350,32 +389,33 @@ def restore_into(lines: DataFrame, schema: T.StructType, tables, target: str, *,
                  quarantine: tuple | None = None) -> tuple[int, int]:
     """Restore backup lines into ``target``; returns (rows kept, records rejected).
 
-    Fails, writing nothing, when a file holds no valid record. Parsed rows
-    are checkpointed to the shared work folder so the check and the write
-    read them once. Rejected records go to ``quarantine`` (a ``(store,
-    table)`` pair) when given.
+    Fails, writing nothing, when a file holds no valid record. The judged
+    records are checkpointed once, so the check, the quarantine and the
+    append all read the same result. Rejected records go to ``quarantine``
+    (a ``(store, table)`` pair) when given.
     """
-    recs = records(lines, multiline=multiline).checkpoint()
-    kept = kept_rows(recs, schema, zone=zone, day_first=day_first)
-    empty_files = files_without_valid_records(recs, kept)
+    recs = records(lines, multiline=multiline)
+    kept, rejected = split(classify(recs, schema, zone=zone, day_first=day_first),
+                           schema.fieldNames())
+    files = lines.select("file_name").distinct()
+    empty = files.join(kept.select("file_name").distinct(), ["file_name"], "left_anti")
+    empty_files = [r.file_name for r in empty.limit(10).collect()]
     if empty_files:
-        raise RestoreError(f"files without a valid record: {sorted(empty_files)[:10]}")
-    rej = rejects(recs.withColumn("table_name", F.lit("__target")), {"__target": schema},
-                  zone=zone, day_first=day_first)
+        raise RestoreError(f"files without a valid record: {sorted(empty_files)}")
     n_rej = 0
     if quarantine is not None:
         q_store, q_table = quarantine
         if not q_store.exists(q_table):
-            n_rej = q_store.write_new(q_table, rej)
+            n_rej = q_store.write_new(q_table, rejected)
         else:
-            n_rej = q_store.append(q_table, rej)
+            n_rej = q_store.append(q_table, rejected)
     n_kept = tables.append(target, kept.select(*schema.fieldNames()))
     return n_kept, n_rej
 
 
 __all__: Sequence[str] = [
-    "BLOCK_LINES", "RestoreError", "bound_header", "catalog_schema", "date_order",
+    "BLOCK_LINES", "RestoreError", "bound_header", "catalog_schema", "classify", "date_order",
     "date_values", "field_values", "files_without_valid_records", "headers", "kept_rows",
-    "lines_of_table", "malformed", "records", "rejects", "restore_into", "restore_table", "schema_lookup",
-    "table_of_file", "typed_records", "unparsed_dates", "well_formed",
+    "lines_of_table", "malformed", "records", "rejects", "restore_into", "restore_table",
+    "schema_lookup", "split", "table_of_file", "unparsed_dates", "well_formed",
 ]
