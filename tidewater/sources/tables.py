@@ -58,12 +58,12 @@ def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def _observed_count(df: DataFrame) -> tuple[DataFrame, Observation]:
+def observed_count(df: DataFrame) -> tuple[DataFrame, Observation]:
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _rows(obs: Observation) -> int:
+def observed_rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
@@ -167,31 +167,31 @@ class ParquetTables(Tables):
                   partition_by: Sequence[str] = ()) -> int:
         if self.exists(name):
             raise TableExists(f"table {name!r} already exists")
-        observed, obs = _observed_count(df)
+        observed, obs = observed_count(df)
         writer = observed.write.mode("errorifexists").options(**_ATOMIC_COMMIT)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}{self.suffix}")
-        return _rows(obs)
+        return observed_rows(obs)
 
     def append(self, name: str, df: DataFrame) -> int:
         stored = self._require(name)
         aligned = align_to_schema(df, self.schema(stored))
-        observed, obs = _observed_count(aligned)
+        observed, obs = observed_count(aligned)
         observed.write.mode("append").options(**_ATOMIC_COMMIT).parquet(self.path(stored))
-        return _rows(obs)
+        return observed_rows(obs)
 
     def replace_partitions(self, name: str, df: DataFrame,
                            partition_by: Sequence[str]) -> int:
         stored = self._require(name)
         aligned = align_to_schema(df, self.schema(stored))
-        observed, obs = _observed_count(aligned)
+        observed, obs = observed_count(aligned)
         (observed.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .options(**_ATOMIC_COMMIT)
          .partitionBy(*partition_by)
          .parquet(self.path(stored)))
-        return _rows(obs)
+        return observed_rows(obs)
 
 
 class CatalogTables(Tables):
@@ -224,32 +224,32 @@ class CatalogTables(Tables):
                   partition_by: Sequence[str] = ()) -> int:
         if self.exists(name):
             raise TableExists(f"table {name!r} already exists")
-        observed, obs = _observed_count(df)
+        observed, obs = observed_count(df)
         writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"`{self.database}`.`{name}`")
-        return _rows(obs)
+        return observed_rows(obs)
 
     def append(self, name: str, df: DataFrame) -> int:
         stored = self._require(name)
         aligned = align_to_schema(df, self.schema(stored))
-        observed, obs = _observed_count(aligned)
+        observed, obs = observed_count(aligned)
         observed.write.insertInto(self.qualified(stored))
-        return _rows(obs)
+        return observed_rows(obs)
 
     def replace_partitions(self, name: str, df: DataFrame,
                            partition_by: Sequence[str]) -> int:
         stored = self._require(name)
         aligned = align_to_schema(df, self.schema(stored))
-        observed, obs = _observed_count(aligned)
+        observed, obs = observed_count(aligned)
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             observed.write.insertInto(self.qualified(stored), overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        return _rows(obs)
+        return observed_rows(obs)
 
 
 class JdbcTables(Tables):
@@ -313,19 +313,19 @@ class JdbcTables(Tables):
                   partition_by: Sequence[str] = ()) -> int:
         if self.exists(name):
             raise TableExists(f"table {name!r} already exists")
-        observed, obs = _observed_count(df)
+        observed, obs = observed_count(df)
         (observed.write.format("jdbc").option("url", self.url).options(**self.properties)
          .option("dbtable", name).option("batchsize", str(self.batch_size))
          .mode("errorifexists").save())
         if self._names:
             self._names.append(name)
-        return _rows(obs)
+        return observed_rows(obs)
 
     def append(self, name: str, df: DataFrame) -> int:
         stored = self._require(name)
         aligned = align_to_schema(df, self.schema(stored))
-        observed, obs = _observed_count(aligned)
+        observed, obs = observed_count(aligned)
         (observed.write.format("jdbc").option("url", self.url).options(**self.properties)
          .option("dbtable", stored).option("batchsize", str(self.batch_size))
          .mode("append").save())
-        return _rows(obs)
+        return observed_rows(obs)
