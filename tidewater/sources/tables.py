@@ -15,15 +15,20 @@ columns by name, never by position; columns the rows lack become NULL.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Commit task output only at job commit, so a failed job adds no files.
 _ATOMIC_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
+# Folder inside a partitioned table that keeps its schema while it has no rows.
+_SCHEMA_FOLDER = "_schema"
 
 
 class TableNotFound(LookupError):
@@ -151,7 +156,22 @@ class ParquetTables(Tables):
         return f"{self.root}/{stored}{self.suffix}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(self._require(name)))
+        path = self.path(self._require(name))
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as err:
+            # A partitioned table created empty has no data file to read the
+            # schema from; it was saved beside the data when the table was made.
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            saved = self.spark.read.text(f"{path}/{_SCHEMA_FOLDER}").first()
+            if saved is None:
+                raise
+            return self.spark.read.schema(StructType.fromJson(json.loads(saved[0]))).parquet(path)
+
+    def _save_schema(self, path: str, schema: StructType) -> None:
+        (self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
+         .write.mode("overwrite").text(f"{path}/{_SCHEMA_FOLDER}"))
 
     def create_empty(self, name: str, schema: StructType,
                      partition_by: Sequence[str] = ()) -> None:
@@ -161,7 +181,10 @@ class ParquetTables(Tables):
         writer = empty.write.mode("errorifexists").options(**_ATOMIC_COMMIT)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}{self.suffix}")
+        path = f"{self.root}/{name}{self.suffix}"
+        writer.parquet(path)
+        if partition_by:
+            self._save_schema(path, schema)
 
     def write_new(self, name: str, df: DataFrame,
                   partition_by: Sequence[str] = ()) -> int:
