@@ -103,15 +103,28 @@ def separator_count(text: Column, starts_quoted: Column | bool = False) -> Colum
     return F.when(starts_quoted, _commas(odd)).otherwise(_commas(even))
 
 
+# Marks separating commas while a record is split; a record that already
+# holds this (private-use) character takes the slower exact fold instead.
+_SEPARATOR_MARK = "\ue000"
+
+
 def split_fields(text: Column) -> Column:
     """Fields of one record, quotes removed, ``""`` inside quotes kept as ``"``.
 
     Commas split fields only outside quotes; fields are not trimmed. The
     record is split on quotes first: even segments lie outside quotes, odd
     ones inside, and an empty even segment between two inside segments is
-    an escaped quote.
+    an escaped quote. In one pass over the segments the separating commas
+    are marked, quotes dropped and escaped quotes kept; the marked text is
+    then split on the mark.
     """
-    return _fold_fields(F.split(text, QUOTE, -1))
+    segs = F.split(text, QUOTE, -1)
+    marked = F.array_join(F.transform(segs, lambda x, i: F.when(
+        i % 2 == 0, F.replace(x, F.lit(","), F.lit(_SEPARATOR_MARK))
+    ).otherwise(F.concat(x, F.when((i + 2 < F.size(segs)) & (F.get(segs, i + 1) == ""),
+                                   F.lit(QUOTE)).otherwise(F.lit(""))))), "")
+    return F.when(text.contains(_SEPARATOR_MARK), _fold_fields(segs)).otherwise(
+        F.split(marked, _SEPARATOR_MARK, -1))
 
 
 def _fold_fields(segs: Column) -> Column:

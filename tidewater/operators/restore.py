@@ -18,13 +18,14 @@ empty to NULL, date normalisation, cast to the target types, append.
   column).
 * Empty fields, quoted or not, become NULL; other text is kept exactly.
 
-Record assembly is distributed. Lines are grouped into blocks of
-``block_lines`` consecutive lines of one file; a window inside each block
-and a small window over a file's blocks give every line the quote state at
-its start, so no task ever holds a whole file. Single-line records (nearly
-all of them) need no grouping at all; lines of multi-line records are
-grouped by their first line, and their text is assembled only for records
-whose field count matches the header.
+Record assembly is distributed. Only lines holding an odd number of quotes
+change the quote state, and they are few: they are ranked within their file
+(a window inside blocks of ``block_lines`` lines plus a running total over a
+file's blocks, so no task holds a whole file), and each odd-ranked line
+opens a record that the next one closes. Every other line is a whole record
+by itself and needs no sort or grouping at all; lines inside a multi-line
+record are grouped by its first line, and its text is assembled only when
+its field count matches the header.
 """
 
 from __future__ import annotations
@@ -82,44 +83,49 @@ def _single_line_records(body: DataFrame) -> DataFrame:
                        (separator_count(F.col("text")) + 1).alias("field_count"))
 
 
-def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: int) -> DataFrame:
-    q = body.select("file_name", "line_no", "text",
-                    (quote_count(F.col("text")) % 2).alias("qpar"),
-                    F.floor(F.col("line_no") / F.lit(block_lines)).alias("blk"))
+def _odd_line_ranks(odd: DataFrame, block_lines: int) -> DataFrame:
+    """0-based rank of each odd-quote line within its file, computed per block
+    of lines plus a running total over a file's blocks."""
+    odd = odd.withColumn("blk", F.floor(F.col("line_no") / F.lit(block_lines)))
     in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    q = q.withColumn("e", F.coalesce(F.sum("qpar").over(before), F.lit(0)) % 2)
-    # Last line so far that starts a record, for either quote state at block start.
-    q = (q.withColumn("last0", F.max(F.when(F.col("e") == 0, F.col("line_no"))).over(upto))
-          .withColumn("last1", F.max(F.when(F.col("e") == 1, F.col("line_no"))).over(upto)))
-    blocks = q.groupBy("file_name", "blk").agg(
-        (F.sum("qpar") % 2).alias("bpar"),
-        F.max(F.when(F.col("e") == 0, F.col("line_no"))).alias("bl0"),
-        F.max(F.when(F.col("e") == 1, F.col("line_no"))).alias("bl1"))
+    odd = odd.withColumn("r", F.row_number().over(in_block) - 1)
+    blocks = odd.groupBy("file_name", "blk").agg(F.count(F.lit(1)).alias("n"))
     prior = Window.partitionBy("file_name").orderBy("blk").rowsBetween(
         Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("bp", F.coalesce(F.sum("bpar").over(prior), F.lit(0)) % 2)
-    blocks = blocks.withColumn(
-        "own_last", F.when(F.col("bp") == 0, F.col("bl0")).otherwise(F.col("bl1")))
-    blocks = blocks.select("file_name", "blk", "bp",
-                           F.max("own_last").over(prior).alias("carry"))
-    # Both sides are already partitioned by file and block, so only the
-    # per-block rows move.
-    lines = q.join(blocks, ["file_name", "blk"], "inner")
-    state = (F.col("bp") + F.col("e")) % 2
-    lines = lines.select(
-        "file_name", "line_no", "text",
-        (state == 0).alias("is_start"),
-        ((state + F.col("qpar")) % 2 == 1).alias("ends_open"),
-        F.coalesce(F.when(F.col("bp") == 0, F.col("last0")).otherwise(F.col("last1")),
-                   F.col("carry")).alias("record_line"),
-        separator_count(F.col("text"), state == 1).alias("commas"),
-    )
-    single = (lines.filter(F.col("is_start") & ~F.col("ends_open"))
+    blocks = blocks.select("file_name", "blk",
+                           F.coalesce(F.sum("n").over(prior), F.lit(0)).alias("offset"))
+    return (odd.join(blocks, ["file_name", "blk"], "inner")
+            .select("file_name", "line_no", (F.col("offset") + F.col("r")).alias("k")))
+
+
+def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: int) -> DataFrame:
+    # Only lines with an odd number of quotes change the quote state. Ranked
+    # within their file, the 1st, 3rd, 5th ... open a record that the next one
+    # closes; every line outside such a range is a whole record by itself.
+    odd = body.filter(quote_count(F.col("text")) % 2 == 1).select("file_name", "line_no")
+    ranked = _odd_line_ranks(odd, block_lines)
+    opens = ranked.filter(F.col("k") % 2 == 0).select(
+        "file_name", (F.col("k") / 2).cast("long").alias("pair"), F.col("line_no").alias("first"))
+    closes = ranked.filter(F.col("k") % 2 == 1).select(
+        "file_name", ((F.col("k") - 1) / 2).cast("long").alias("pair"),
+        F.col("line_no").alias("last"))
+    ends = body.groupBy("file_name").agg(F.max("line_no").alias("file_end"))
+    spans = (opens.join(closes, ["file_name", "pair"], "left")
+             .join(ends, ["file_name"], "inner")
+             .select("file_name", "first", F.coalesce("last", "file_end").alias("last")))
+    # Small (lines of multi-line records only); stored once so the size check
+    # and both joins below read it instead of recomputing the ranking.
+    members = spans.select(
+        "file_name", F.col("first").alias("record_line"),
+        F.explode(F.sequence("first", "last")).alias("line_no")).checkpoint()
+
+    single = (join_small(body, members.select("file_name", "line_no"),
+                         ["file_name", "line_no"], "left_anti")
               .select("file_name", "line_no", "text",
-                      (F.col("commas") + 1).alias("field_count")))
-    parts = lines.filter(~(F.col("is_start") & ~F.col("ends_open")))
+                      (separator_count(F.col("text")) + 1).alias("field_count")))
+    parts = join_small(body, members, ["file_name", "line_no"], "inner")
+    parts = parts.withColumn(
+        "commas", separator_count(F.col("text"), F.col("line_no") != F.col("record_line")))
     stats = (parts.groupBy("file_name", "record_line")
              .agg((F.sum("commas") + 1).cast("int").alias("field_count")))
     good = (stats.join(file_headers.select("file_name", "header_count"), ["file_name"], "inner")

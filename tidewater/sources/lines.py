@@ -37,9 +37,11 @@ def read_lines(spark: SparkSession, path: str | list[str], *,
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
     per_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1)
+    # One row per file split; stored once so its size check and the join
+    # read it instead of scanning the files again.
     splits = splits.withColumn(
         "first_line", F.coalesce(F.sum("n").over(per_file), F.lit(0)) + 1
-    ).drop("n")
+    ).drop("n").checkpoint()
     numbered = join_small(raw, splits, ["file_name", "split_start"], "inner")
     return numbered.select(
         "file_name",
