@@ -121,3 +121,16 @@ def test_kept_plus_rejected_equals_records(spark, data_root):
         kept += restore.kept_rows(recs.filter(F.col("table_name") == table), schema).count()
     rejected = restore_jobs.restore_rejects(spark, d).count()
     assert kept + rejected == total
+
+
+def test_unclosed_quote_spanning_blocks(spark):
+    # Made-up file whose second record opens a quote that never closes.
+    texts = ["id,a", "1,x", '2,"open'] + [f"line {i}, more" for i in range(40)]
+    lines = _lines(spark, "b/t_00001.csv", texts)
+    small = restore.records(lines, block_lines=4)
+    big = restore.records(lines)
+    got = sorted((r.line_no, r.field_count) for r in small.collect())
+    assert got == sorted((r.line_no, r.field_count) for r in big.collect())
+    assert got == [(2, 2), (3, 2)]
+    text = [r.text for r in small.collect() if r.line_no == 3][0]
+    assert text.count("\n") == 40

@@ -98,6 +98,34 @@ def _odd_line_ranks(odd: DataFrame, block_lines: int) -> DataFrame:
             .select("file_name", "line_no", (F.col("offset") + F.col("r")).alias("k")))
 
 
+def _span_lines(body: DataFrame, spans: DataFrame, block_lines: int) -> DataFrame:
+    """``(file_name, record_line, line_no)`` for every line inside a multi-line span.
+
+    Spans of at most ``block_lines`` lines list their lines directly. Longer
+    spans (an unclosed quote can run to the end of a file) are cut into one
+    piece per block of lines and matched to the lines of that block, so no
+    row ever expands into more than ``block_lines`` rows. Spans never
+    overlap, so a block meets at most a few long pieces. The result is small
+    (lines of multi-line records only) and is stored once, so the size check
+    and both joins that use it read it instead of recomputing the ranking.
+    """
+    length = F.col("last") - F.col("first") + 1
+    short = spans.filter(length <= block_lines).select(
+        "file_name", F.col("first").alias("record_line"),
+        F.explode(F.sequence("first", "last")).alias("line_no"))
+    long_spans = spans.filter(length > block_lines)
+    pieces = long_spans.select(
+        "file_name", "first", "last",
+        F.explode(F.sequence(F.floor(F.col("first") / block_lines),
+                             F.floor(F.col("last") / block_lines))).alias("blk"))
+    lines = body.select("file_name", "line_no",
+                        F.floor(F.col("line_no") / F.lit(block_lines)).alias("blk"))
+    long_members = (lines.join(pieces, ["file_name", "blk"], "inner")
+                    .filter((F.col("line_no") >= F.col("first")) & (F.col("line_no") <= F.col("last")))
+                    .select("file_name", F.col("first").alias("record_line"), "line_no"))
+    return short.unionByName(long_members).checkpoint()
+
+
 def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: int) -> DataFrame:
     # Only lines with an odd number of quotes change the quote state. Ranked
     # within their file, the 1st, 3rd, 5th ... open a record that the next one
@@ -113,11 +141,7 @@ def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: i
     spans = (opens.join(closes, ["file_name", "pair"], "left")
              .join(ends, ["file_name"], "inner")
              .select("file_name", "first", F.coalesce("last", "file_end").alias("last")))
-    # Small (lines of multi-line records only); stored once so the size check
-    # and both joins below read it instead of recomputing the ranking.
-    members = spans.select(
-        "file_name", F.col("first").alias("record_line"),
-        F.explode(F.sequence("first", "last")).alias("line_no")).checkpoint()
+    members = _span_lines(body, spans, block_lines)
 
     single = (join_small(body, members.select("file_name", "line_no"),
                          ["file_name", "line_no"], "left_anti")

@@ -35,8 +35,14 @@ DEFAULT_BATCH_ROWS = 1000
 
 
 def missing_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows whose key does not occur in the target."""
-    return source.join(target.select(*keys), list(keys), "left_anti")
+    """Source rows whose key does not occur in the target.
+
+    The target side is reduced to its distinct keys first (aggregated
+    map-side, and already partitioned for the join), so a key repeated in
+    the target never piles up in one task; a hot key on the source side is
+    split by adaptive execution.
+    """
+    return source.join(target.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def _match(s: Column, t: Column, null_safe: bool, collation: str | None) -> Column:
@@ -52,7 +58,9 @@ def missing_by_row(source: DataFrame, target: DataFrame, *, null_safe: bool = Tr
     cols = source.columns
     t_by_lower = {c.lower(): c for c in target.columns}
     s = source.alias("__s")
-    t = target.alias("__t")
+    # Only existence matters: distinct target rows, so repeated copies in the
+    # target collapse map-side before the shuffle.
+    t = target.select(*[t_by_lower[c.lower()] for c in cols]).distinct().alias("__t")
     conds = [_match(F.col(f"__s.`{c}`"), F.col(f"__t.`{t_by_lower[c.lower()]}`"),
                     null_safe, collations.get(c.lower()))
              for c in cols]
