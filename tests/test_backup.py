@@ -138,3 +138,15 @@ def test_approx_counts_within_tolerance(spark, sf01):
     m = backup_jobs.approx_missing_count(spark, sf01).first()
     exact_missing = sync_jobs.sync_missing_count(spark, sf01).first().missing_rows
     assert abs(m.missing_keys_est - exact_missing) <= 0.05 * exact_missing + 0.01 * m.source_keys_est
+
+
+def test_ordered_export_files_hold_key_ranges(spark):
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(40, 0, -1)], "id bigint, v string")
+    path = new_work_dir(spark, "test_ordered").replace("file:", "")
+    backup.export_csv(df, path, max_records_per_file=7, order_by=["id"])
+    seen = []
+    for f in _files(path):
+        lines = open(f).read().splitlines()
+        assert lines[0] == "id,v"
+        seen.extend(int(x.split(",")[0].strip('"')) for x in lines[1:])
+    assert seen == list(range(1, 41))

@@ -49,14 +49,19 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def export_csv(df: DataFrame, path: str, *, zone: str = "UTC", overwrite: bool = False,
-               max_records_per_file: int | None = None) -> int:
+               max_records_per_file: int | None = None,
+               order_by: list[str] | None = None) -> int:
     """Write ``df`` as CSV files under ``path``; returns the record count.
 
     An empty result is an error, as is an existing ``path`` unless
     ``overwrite``. With ``max_records_per_file``, no file holds more records
-    than that, and every file still starts with the header.
+    than that, and every file still starts with the header. With
+    ``order_by``, rows are range-partitioned and sorted on those columns, so
+    files hold consecutive key ranges in file-name order.
     """
     spark = df.sparkSession
+    if order_by:
+        df = df.orderBy(*order_by)
     if df.isEmpty():
         raise EmptyResult("the query returned no rows; nothing to back up")
     if not overwrite and _path_exists(spark, path):

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.transfer import copy_structure
+from tidewater.session import new_work_dir
 from tidewater.sources.tables import Tables
 
 DEFAULT_BATCH_ROWS = 1000
@@ -86,24 +87,49 @@ def sync_in_batches(source: DataFrame, tables: Tables, target: str, keys: Sequen
                     max_batches: int | None = None) -> tuple[int, int]:
     """Keyed sync committed in batches of at most ``batch_rows`` rows.
 
-    Each pass appends the missing rows with the smallest keys and commits.
-    A stop after any pass loses nothing: the next run starts from what the
-    target then holds, so no row is added twice. Returns (rows added,
-    batches committed); stops when nothing is missing or after
-    ``max_batches``.
+    One anti-join finds the missing rows; they are sorted by key and staged
+    in the shared work folder as files of at most ``batch_rows`` rows each
+    (one range-partitioned sort, one write). Each batch then appends one
+    staged file and commits, so a batch costs a read of ``batch_rows`` rows,
+    not another pass over both tables. A stop after any batch loses nothing:
+    the next run finds the missing rows afresh from what the target then
+    holds, so no row is added twice. Returns (rows added, batches
+    committed); stops when nothing is missing or after ``max_batches``.
     """
+    spark = source.sparkSession
+    missing = missing_by_key(source, tables.read(target), keys)
+    staging = new_work_dir(spark, "sync_batches")
+    (missing.orderBy(*keys).write.option("maxRecordsPerFile", batch_rows)
+     .parquet(staging))
+    files = sorted(_data_files(spark, staging), key=_batch_order)
     added = batches = 0
-    while max_batches is None or batches < max_batches:
-        missing = missing_by_key(source, tables.read(target), keys)
-        batch = missing.orderBy(*keys).limit(batch_rows)
-        n = tables.append(target, batch)
-        if n == 0:
+    for path in files:
+        if max_batches is not None and batches >= max_batches:
             break
+        n = tables.append(target, spark.read.parquet(path))
+        if n == 0:
+            continue
         added += n
         batches += 1
     return added, batches
 
 
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().toString() for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("part-")]
+
+
+def _batch_order(path: str) -> tuple[int, int]:
+    """Files of a sorted write in key order: by task number, then file number."""
+    name = path.rsplit("/", 1)[-1]
+    part = int(name.split("-")[1])
+    seq = int(name.rsplit("-c", 1)[-1].split(".")[0]) if "-c" in name else 0
+    return part, seq
+
+
 @dataclass(frozen=True)
 class SyncResult:
     table_name: str
