@@ -34,3 +34,43 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
     if fits_broadcast(small, max_rows):
         return big.join(F.broadcast(small), cond, how)
     return big.join(small, cond, how)
+
+
+def hot_values(df: DataFrame, column: str, share: float) -> list:
+    """Values of ``column`` holding at least ``share`` of the rows of ``df``.
+
+    Exact counts, aggregated map-side; at most ``1 / share`` values come back.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    rows = (df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+            .filter(F.col("__n") >= F.lit(share * total)).select(column).collect())
+    return [r[0] for r in rows]
+
+
+def skew_aware_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", *,
+                    hot_column: str, hot_share: float = 0.02,
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to ``small`` where ``big`` may have a few very hot keys.
+
+    When ``small`` fits a broadcast, this is a broadcast join. Otherwise the
+    rows of ``big`` whose ``hot_column`` value holds at least ``hot_share``
+    of its rows join a broadcast of the matching rows of ``small`` (when
+    those fit, checked), and the remaining rows take a shuffle join, so no
+    shuffle partition receives a hot key. The union is the same bag of rows
+    as the plain join.
+    """
+    if fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), list(on), how)
+    hot = [v for v in hot_values(big, hot_column, hot_share) if v is not None]
+    if not hot:
+        return big.join(small, list(on), how)
+    is_hot = F.col(hot_column).isin(hot)
+    small_hot = small.filter(is_hot)
+    if not fits_broadcast(small_hot, max_rows):
+        return big.join(small, list(on), how)
+    hot_part = big.filter(is_hot).join(F.broadcast(small_hot), list(on), how)
+    cold_part = big.filter(~is_hot | F.col(hot_column).isNull()).join(
+        small.filter(~is_hot | F.col(hot_column).isNull()), list(on), how)
+    return hot_part.unionByName(cold_part)

@@ -14,9 +14,10 @@ each row one day before the run time. Its rules:
 Plan: the three masters are joined to each other first (they are small next
 to the inbound lines), so the inbound lines meet one combined master table
 in a single join on (organisation, customer, SKU, warehouse). That join
-broadcasts the masters when their row count is within a checked bound;
-otherwise both sides shuffle once on the four keys and adaptive execution
-splits partitions of hot SKUs. Filters on organisation and warehouse reach
+broadcasts the masters when their row count is within a checked bound.
+Otherwise lines of hot SKUs (a single SKU may hold a large share of all
+lines) join a broadcast of their few master rows, and the other lines
+shuffle once on the four keys. Filters on organisation and warehouse reach
 the parquet scans.
 """
 
@@ -28,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.joins import DEFAULT_BROADCAST_ROWS, join_small
+from tidewater.functions.joins import DEFAULT_BROADCAST_ROWS, join_small, skew_aware_join
 
 LINE_KEYS = ["organization_id", "customer_id", "sku", "warehouse_id"]
 SKU_KEYS = ["organization_id", "customer_id", "sku"]
@@ -112,7 +113,8 @@ def stock_snapshot(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: Dat
     """The snapshot rows, in ``SNAPSHOT_COLUMNS`` order."""
     z = selected_lines(inbound, p)
     m = combined_masters(sku_master, sku_warehouse, pack_details, p)
-    joined = join_small(z, m, LINE_KEYS, "inner", max_rows=broadcast_rows)
+    joined = skew_aware_join(z, m, LINE_KEYS, "inner", hot_column="sku",
+                             max_rows=broadcast_rows)
     null_ts = F.lit(None).cast("timestamp_ntz")
     null_s = F.lit(None).cast("string")
     return joined.select(
