@@ -29,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.joins import DEFAULT_BROADCAST_ROWS, join_small, skew_aware_join
+from tidewater.functions.joins import DEFAULT_BROADCAST_ROWS, skew_aware_join
 
 LINE_KEYS = ["organization_id", "customer_id", "sku", "warehouse_id"]
 SKU_KEYS = ["organization_id", "customer_id", "sku"]
@@ -172,7 +172,7 @@ def unmatched_lines(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: Da
     z = selected_lines(inbound, p).select(
         "sortir_id", "sortir_line_id", *LINE_KEYS)
     cov = master_coverage(sku_master, sku_warehouse, pack_details, p)
-    j = join_small(z, cov, LINE_KEYS, "left", max_rows=broadcast_rows)
+    j = skew_aware_join(z, cov, LINE_KEYS, "left", hot_column="sku", max_rows=broadcast_rows)
     reason = (F.when(~F.coalesce("has_sku", F.lit(False)), F.lit("no_sku_master"))
               .when(~F.coalesce("has_warehouse", F.lit(False)), F.lit("no_sku_warehouse"))
               .when(~F.coalesce("has_pallet", F.lit(False)), F.lit("no_pallet_pack")))
@@ -188,7 +188,7 @@ def fanout_report(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: Data
     z = selected_lines(inbound, p).select("sortir_id", "sortir_line_id", *LINE_KEYS)
     cov = master_coverage(sku_master, sku_warehouse, pack_details, p).select(
         *LINE_KEYS, "fanout")
-    j = join_small(z, cov, LINE_KEYS, "left", max_rows=broadcast_rows)
+    j = skew_aware_join(z, cov, LINE_KEYS, "left", hot_column="sku", max_rows=broadcast_rows)
     return (j.groupBy("sortir_id", "sortir_line_id")
             .agg(F.count(F.lit(1)).alias("inbound_rows"),
                  F.sum(F.coalesce("fanout", F.lit(0))).cast("bigint").alias("snapshot_rows"))
