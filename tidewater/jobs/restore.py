@@ -67,10 +67,11 @@ def cast_to_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every backup record a restore would refuse, with the reason."""
     lines, catalog = _inputs(spark, data_dir)
-    tables = [r.table_name for r in catalog.select("table_name").distinct().collect()]
-    schemas = {t: restore.catalog_schema(catalog, t) for t in tables}
     # Assembled once to the shared checkpoint folder; each table's check reads it.
     recs = restore.records(lines).checkpoint()
+    # Only tables that backup files name need their conversions checked.
+    named = [r.table_name for r in recs.select("table_name").distinct().collect()]
+    schemas = restore.catalog_schemas(catalog, named)
     return restore.rejects(recs, schemas, zone=ZONE)
 
 

@@ -109,19 +109,23 @@ def _span_lines(body: DataFrame, spans: DataFrame, block_lines: int) -> DataFram
     (lines of multi-line records only) and is stored once, so the size check
     and both joins that use it read it instead of recomputing the ranking.
     """
+    spans = spans.checkpoint()
     length = F.col("last") - F.col("first") + 1
     short = spans.filter(length <= block_lines).select(
         "file_name", F.col("first").alias("record_line"),
         F.explode(F.sequence("first", "last")).alias("line_no"))
     long_spans = spans.filter(length > block_lines)
+    if long_spans.isEmpty():
+        return short.checkpoint()
     pieces = long_spans.select(
         "file_name", "first", "last",
         F.explode(F.sequence(F.floor(F.col("first") / block_lines),
                              F.floor(F.col("last") / block_lines))).alias("blk"))
     lines = body.select("file_name", "line_no",
                         F.floor(F.col("line_no") / F.lit(block_lines)).alias("blk"))
-    long_members = (lines.join(pieces, ["file_name", "blk"], "inner")
-                    .filter((F.col("line_no") >= F.col("first")) & (F.col("line_no") <= F.col("last")))
+    long_members = (join_small(lines, pieces, ["file_name", "blk"], "inner")
+                    .filter((F.col("line_no") >= F.col("first"))
+                            & (F.col("line_no") <= F.col("last")))
                     .select("file_name", F.col("first").alias("record_line"), "line_no"))
     return short.unionByName(long_members).checkpoint()
 
@@ -224,17 +228,34 @@ def schema_lookup(column_catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_schemas(column_catalog: DataFrame,
+                    tables: Sequence[str] | None = None) -> dict[str, T.StructType]:
+    """Restore targets' schemas from the declared catalog, read in one pass.
+
+    The catalog has one row per declared column, so it is small and fixed.
+    """
+    cat = column_catalog
+    if tables is not None:
+        cat = cat.filter(F.col("table_name").isin(list(tables)))
+    rows = (cat.dropDuplicates(["table_name", "column_name"])
+            .select("table_name", "column_name", "ordinal_position", "data_type", "is_nullable")
+            .collect())
+    by_table: dict[str, list] = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append(r)
+    return {
+        name: T.StructType([
+            T.StructField(r.column_name, data_type_of(r.data_type), r.is_nullable == "YES")
+            for r in sorted(cols, key=lambda r: r.ordinal_position)])
+        for name, cols in by_table.items()}
+
+
 def catalog_schema(column_catalog: DataFrame, table: str) -> T.StructType:
     """The restore target's schema from the declared catalog (fixed, small)."""
-    rows = (column_catalog.filter(F.col("table_name") == table)
-            .dropDuplicates(["column_name"])
-            .select("column_name", "ordinal_position", "data_type", "is_nullable")
-            .orderBy("ordinal_position").collect())
-    if not rows:
+    schema = catalog_schemas(column_catalog, [table]).get(table)
+    if schema is None:
         raise LookupError(f"no declared columns for table {table!r}")
-    return T.StructType([
-        T.StructField(r.column_name, data_type_of(r.data_type), r.is_nullable == "YES")
-        for r in rows])
+    return schema
 
 
 def date_values(recs: DataFrame, column_catalog: DataFrame, *, zone: str = "UTC",
@@ -444,7 +465,8 @@ def restore_into(lines: DataFrame, schema: T.StructType, tables, target: str, *,
 
 
 __all__: Sequence[str] = [
-    "BLOCK_LINES", "RestoreError", "bound_header", "catalog_schema", "classify", "date_order",
+    "BLOCK_LINES", "RestoreError", "bound_header", "catalog_schema", "catalog_schemas",
+    "classify", "date_order",
     "date_values", "field_values", "files_without_valid_records", "headers", "kept_rows",
     "lines_of_table", "malformed", "records", "rejects", "restore_into", "restore_table",
     "schema_lookup", "split", "table_of_file", "unparsed_dates", "well_formed",
