@@ -26,9 +26,11 @@ def test_job_matches_sql(spark, sf01, name):
     assert_same_bag(getattr(backup_jobs, name)(spark, sf01), job_sql.load(name), sf01)
 
 
-def test_schema_lookup_matches_sql(spark, sf01):
-    assert_same_bag(restore_jobs.target_schema_lookup(spark, sf01),
-                    job_sql.load("target_schema_lookup"), sf01)
+@pytest.mark.parametrize("name", ["target_schema_lookup", "bind_csv_header"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restore_job_matches_sql(spark, data_root, name, folder):
+    d = f"{data_root}/{folder}"
+    assert_same_bag(getattr(restore_jobs, name)(spark, d), job_sql.load(name), d)
 
 
 def test_roundtrip_odd_rows(spark, odd):
