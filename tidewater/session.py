@@ -16,6 +16,10 @@ def work_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            # DataFrame.checkpoint() writes to the context's folder.
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
