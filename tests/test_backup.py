@@ -152,3 +152,9 @@ def test_ordered_export_files_hold_key_ranges(spark):
         assert lines[0] == "id,v"
         seen.extend(int(x.split(",")[0].strip('"')) for x in lines[1:])
     assert seen == list(range(1, 41))
+
+
+def test_timestamp_format_option(spark):
+    df = spark.createDataFrame([(dt.datetime(2020, 7, 29, 9, 10, 54, 123456),)], "t timestamp_ntz")
+    rec = backup.render_records(df, timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS").first().record
+    assert rec == '"2020-07-29 09:10:54.123456"'

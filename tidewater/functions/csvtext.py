@@ -55,12 +55,18 @@ def quote_field(text: Column) -> Column:
 
 
 def record_column(df: DataFrame, *, zone: str = "UTC", session_zone: str = "UTC",
-                  columns: Sequence[str] | None = None) -> Column:
-    """One CSV record per row: every field rendered and quoted, comma-joined."""
+                  columns: Sequence[str] | None = None,
+                  timestamp_format: str = RECORD_FORMAT) -> Column:
+    """One CSV record per row: every field rendered and quoted, comma-joined.
+
+    ``timestamp_format`` is a Spark datetime pattern; the default keeps whole
+    seconds, ``yyyy-MM-dd HH:mm:ss.SSSSSS`` keeps microseconds.
+    """
     names = list(columns) if columns is not None else df.columns
     fields = [
         quote_field(value_text(F.col(f"`{n}`"), df.schema[n].dataType,
-                               zone=zone, session_zone=session_zone))
+                               zone=zone, session_zone=session_zone,
+                               timestamp_format=timestamp_format))
         for n in names
     ]
     return F.concat_ws(",", *fields)

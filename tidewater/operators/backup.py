@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.csvtext import header_text, record_column
+from tidewater.functions.csvtext import RECORD_FORMAT, header_text, record_column
 from tidewater.session import session_time_zone
 from tidewater.sources.tables import observed_count, observed_rows
 
@@ -35,11 +35,12 @@ class OutputExists(RuntimeError):
     """The output folder exists and overwriting was not asked for."""
 
 
-def render_records(df: DataFrame, *, zone: str = "UTC") -> DataFrame:
+def render_records(df: DataFrame, *, zone: str = "UTC",
+                   timestamp_format: str = RECORD_FORMAT) -> DataFrame:
     """``df`` with one more column, ``record``: the row as one CSV record."""
     session_zone = session_time_zone(df.sparkSession)
-    return df.select("*", record_column(df, zone=zone, session_zone=session_zone)
-                     .alias("record"))
+    return df.select("*", record_column(df, zone=zone, session_zone=session_zone,
+                                        timestamp_format=timestamp_format).alias("record"))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -50,7 +51,8 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def export_csv(df: DataFrame, path: str, *, zone: str = "UTC", overwrite: bool = False,
                max_records_per_file: int | None = None,
-               order_by: list[str] | None = None) -> int:
+               order_by: list[str] | None = None,
+               timestamp_format: str = RECORD_FORMAT) -> int:
     """Write ``df`` as CSV files under ``path``; returns the record count.
 
     An empty result is an error, as is an existing ``path`` unless
@@ -68,7 +70,8 @@ def export_csv(df: DataFrame, path: str, *, zone: str = "UTC", overwrite: bool =
         raise OutputExists(f"{path} exists; pass overwrite=True to replace it")
     header = header_text(df.columns) + "\n"
     session_zone = session_time_zone(spark)
-    record = record_column(df, zone=zone, session_zone=session_zone)
+    record = record_column(df, zone=zone, session_zone=session_zone,
+                           timestamp_format=timestamp_format)
     position = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))
     if max_records_per_file:
         first_in_file = position % F.lit(int(max_records_per_file)) == 0
