@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join ships to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side, in rows, that a join ships to every executor. Callers joining
+# wide rows (arrays, long text) pass a smaller bound.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:

@@ -55,6 +55,9 @@ from tidewater.functions.types import (
 )
 
 BLOCK_LINES = 1 << 16
+# Most files whose headers are broadcast to every executor; beyond it the
+# records and headers shuffle on the file name.
+HEADER_BROADCAST_ROWS = 200_000
 _TABLE_OF_FILE = r"([^/]+)_[0-9]+\.[Cc][Ss][Vv]$"
 
 
@@ -186,7 +189,8 @@ def records(lines: DataFrame, *, multiline: bool = True,
     else:
         recs = _single_line_records(body)
     recs = recs.withColumn("field_count", F.col("field_count").cast("int"))
-    return join_small(recs, file_headers, ["file_name"], "inner")
+    # One row per file, each holding the header's names.
+    return join_small(recs, file_headers, ["file_name"], "inner", max_rows=HEADER_BROADCAST_ROWS)
 
 
 def malformed(recs: DataFrame) -> DataFrame:
