@@ -134,3 +134,21 @@ def test_unclosed_quote_spanning_blocks(spark):
     assert got == [(2, 2), (3, 2)]
     text = [r.text for r in small.collect() if r.line_no == 3][0]
     assert text.count("\n") == 40
+
+
+def test_dry_run_accounts_for_every_record(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    summary = restore_jobs.restore_dry_run(spark, d).collect()
+    lines = ParquetTables(spark, d).read("csv_lines")
+    per_file = {r.file_name: r.n for r in restore.records(lines).groupBy("file_name")
+                .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {r.file_name: r.records for r in summary} == per_file
+    for r in summary:
+        assert r.kept + r.rejected_field_count + r.rejected_bad_value + r.no_target_table == r.records
+    rejected = sum(r.rejected_field_count + r.rejected_bad_value for r in summary)
+    assert rejected == restore_jobs.restore_rejects(spark, d).count()
+    catalog = ParquetTables(spark, d).read("column_catalog")
+    schema = restore.catalog_schema(catalog, "app_users")
+    users = restore.records(restore.lines_of_table(lines, "app_users"))
+    assert sum(r.kept for r in summary if r.table_name == "app_users") == \
+        restore.kept_rows(users, schema).count()

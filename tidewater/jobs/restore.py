@@ -87,3 +87,12 @@ def infer_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, catalog = _inputs(spark, data_dir)
     return restore.date_order(restore.date_values(restore.records(lines), catalog, zone=ZONE))
 
+
+
+def restore_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per backup file: records, and how many a restore would keep or reject."""
+    lines, catalog = _inputs(spark, data_dir)
+    recs = restore.records(lines).checkpoint()
+    named = [r.table_name for r in recs.select("table_name").distinct().collect()]
+    judged = restore.judge_all(recs, restore.catalog_schemas(catalog, named), zone=ZONE)
+    return restore.dry_run(judged)

@@ -351,24 +351,53 @@ def split(classified: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Dat
     return kept, rejected
 
 
-def rejects(recs: DataFrame, schemas: dict[str, T.StructType], *, zone: str = "UTC",
-            day_first: bool = False) -> DataFrame:
-    """Every record a restore refuses: ``file_name, line_no, reason, column_name``.
+def judge_all(recs: DataFrame, schemas: dict[str, T.StructType], *, zone: str = "UTC",
+              day_first: bool = False) -> DataFrame:
+    """Every record of every file, judged against its table's schema.
 
-    ``schemas`` maps table names to target schemas; files of other tables
-    are checked for their field count only.
+    Columns: ``file_name, line_no, table_name, reason, column_name``;
+    ``reason`` is NULL for a kept record, else ``field_count``,
+    ``bad_value`` or, for a file naming no table of ``schemas``,
+    ``no_target_table``. Stored once to the shared work folder.
     """
-    parts = [malformed(recs.filter(~F.col("table_name").isin(list(schemas)))).select(
-        "file_name", "line_no", F.lit("field_count").alias("reason"),
+    unknown = recs.filter(~F.col("table_name").isin(list(schemas)))
+    parts = [unknown.select(
+        "file_name", "line_no", "table_name",
+        F.when(F.col("field_count") != F.col("header_count"), F.lit("field_count"))
+        .otherwise(F.lit("no_target_table")).alias("reason"),
         F.lit(None).cast("string").alias("column_name"))]
     for table, schema in schemas.items():
         judged = classify(recs.filter(F.col("table_name") == table), schema, zone=zone,
                           day_first=day_first)
-        parts.append(judged.select("file_name", "line_no", "reason", "column_name"))
+        parts.append(judged.select("file_name", "line_no", F.lit(table).alias("table_name"),
+                                   "reason", "column_name"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.checkpoint().filter(F.col("reason").isNotNull())
+    return out.checkpoint()
+
+
+def rejects(recs: DataFrame, schemas: dict[str, T.StructType], *, zone: str = "UTC",
+            day_first: bool = False) -> DataFrame:
+    """Every record a restore refuses: ``file_name, line_no, reason, column_name``.
+
+    ``schemas`` maps table names to target schemas; files of other tables
+    are checked for their field count only.
+    """
+    judged = judge_all(recs, schemas, zone=zone, day_first=day_first)
+    return (judged.filter(F.col("reason").isin("field_count", "bad_value"))
+            .select("file_name", "line_no", "reason", "column_name"))
+
+
+def dry_run(judged: DataFrame) -> DataFrame:
+    """Per file: records, and how many a restore would keep or reject, by reason."""
+    reason = F.col("reason")
+    return judged.groupBy("file_name", "table_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(reason.isNull(), 1)).alias("kept"),
+        F.count(F.when(reason == "field_count", 1)).alias("rejected_field_count"),
+        F.count(F.when(reason == "bad_value", 1)).alias("rejected_bad_value"),
+        F.count(F.when(reason == "no_target_table", 1)).alias("no_target_table"))
 
 
 def kept_rows(recs: DataFrame, schema: T.StructType, *, zone: str = "UTC",
@@ -470,7 +499,7 @@ def restore_into(lines: DataFrame, schema: T.StructType, tables, target: str, *,
 
 __all__: Sequence[str] = [
     "BLOCK_LINES", "RestoreError", "bound_header", "catalog_schema", "catalog_schemas",
-    "classify", "date_order",
+    "classify", "dry_run", "judge_all", "date_order",
     "date_values", "field_values", "files_without_valid_records", "headers", "kept_rows",
     "lines_of_table", "malformed", "records", "rejects", "restore_into", "restore_table",
     "schema_lookup", "split", "table_of_file", "unparsed_dates", "well_formed",
