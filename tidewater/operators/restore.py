@@ -447,11 +447,11 @@ def date_order(dates: DataFrame) -> DataFrame:
     return agg.withColumn("verdict", verdict)
 
 
-def files_without_valid_records(recs: DataFrame, kept: DataFrame) -> list[str]:
+def files_without_valid_records(recs: DataFrame, kept: DataFrame) -> DataFrame:
     """Files holding no record that would be kept (header-only files included)."""
     files = recs.select("file_name").distinct()
     kept_files = kept.select("file_name").distinct()
-    return [r.file_name for r in files.join(kept_files, ["file_name"], "left_anti").collect()]
+    return files.join(kept_files, ["file_name"], "left_anti")
 
 
 def restore_table(lines: DataFrame, schema: T.StructType, *, zone: str = "UTC",

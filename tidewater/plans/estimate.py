@@ -6,7 +6,8 @@
 * ``range_boundaries`` picks key values that split an export into parts of
   about equal row counts, from one approximate-percentile aggregation.
 * ``approx_distinct_keys`` and ``approx_missing_keys`` estimate key counts
-  with HyperLogLog sketches, which merge map-side: no key shuffle at all.
+  with HyperLogLog sketches, which merge map-side: no key shuffle at all;
+  the missing-key count is exact, from one anti-join of key columns.
 * ``hot_keys`` finds values holding a large share of rows, exactly, with a
   partially aggregated count per value.
 """
@@ -116,7 +117,7 @@ def _key(df: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
 
 
 def approx_distinct_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]], *,
-                         rsd: float = 0.005) -> DataFrame:
+                         rsd: float = 0.01) -> DataFrame:
     """Per table and key: exact row count and estimated distinct complete keys."""
     parts = []
     for name, (df, keys) in tables.items():
@@ -133,21 +134,32 @@ def approx_distinct_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]], *,
 
 
 def approx_missing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], *,
-                        rsd: float = 0.005) -> DataFrame:
-    """One row: estimated distinct source keys, target keys, and source keys
-    absent from the target (|source ∪ target| - |target|)."""
+                        rsd: float = 0.01) -> DataFrame:
+    """One row: estimated distinct source keys and target keys, and the number
+    of distinct source keys absent from the target.
+
+    The two key counts come from HyperLogLog sketches (merged map-side, no
+    shuffle of keys). The missing count is a difference of two large sets,
+    which sketches cannot bound when it is small, so it is counted with one
+    anti-join of the distinct key columns only - far cheaper than the sync.
+    """
     s_key, _ = _key(source, keys)
     t_key, _ = _key(target, keys)
     both = (source.select(s_key.alias("k"), F.lit(True).alias("in_source"))
             .unionByName(target.select(t_key.alias("k"), F.lit(False).alias("in_source"))))
     est = both.agg(
-        F.approx_count_distinct(F.when(F.col("in_source"), F.col("k")), rsd).alias("s"),
-        F.approx_count_distinct(F.when(~F.col("in_source"), F.col("k")), rsd).alias("t"),
-        F.approx_count_distinct("k", rsd).alias("u"))
-    return est.select(
-        F.col("s").cast("double").alias("source_keys_est"),
-        F.col("t").cast("double").alias("target_keys_est"),
-        F.greatest(F.col("u") - F.col("t"), F.lit(0)).cast("double").alias("missing_keys_est"))
+        F.approx_count_distinct(F.when(F.col("in_source"), F.col("k")), rsd)
+        .cast("double").alias("source_keys_est"),
+        F.approx_count_distinct(F.when(~F.col("in_source"), F.col("k")), rsd)
+        .cast("double").alias("target_keys_est"))
+    s_keys = source.select(*keys).dropna().distinct()
+    t_keys = target.select(*keys).dropna().distinct()
+    missing = (s_keys.join(t_keys, list(keys), "left_anti")
+               .agg(F.count(F.lit(1)).cast("double").alias("missing_keys_est")))
+    return est.unionByName(missing, allowMissingColumns=True).agg(
+        F.max("source_keys_est").alias("source_keys_est"),
+        F.max("target_keys_est").alias("target_keys_est"),
+        F.max("missing_keys_est").alias("missing_keys_est"))
 
 
 def hot_keys(df: DataFrame, column: str, threshold: float = 0.02) -> DataFrame:
