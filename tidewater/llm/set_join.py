@@ -1,9 +1,11 @@
 """Exact Jaccard self-join of documents' word shingles over a token-group matrix.
 
 Candidates come first. Equal shingle sets are one set. Two sets that are alike
-enough differ in at most D shingles, so when each is dealt by hash into D + 1
-parts, one part is the same in both. Sets that share a part, directly or through
-others, form a family; no pair of links ever leaves a family.
+enough differ in at most D shingles, so when each is dealt by hash into more than
+D parts, the parts beyond D are the same in both. Shingles of widespread passages
+are left out of the parts: that can't add a difference, and documents that merely
+quote the same passage then share no part. Sets that share a part, directly or
+through others, form a family; no link ever leaves a family.
 
 Then each family is searched. Its sets are ordered so that similar ones are
 neighbours and cut into groups, and every group keeps the union of its tokens.
@@ -19,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -31,9 +34,14 @@ from tidewater.llm.staging import stage
 #: Shingles, plus SET_COST for each set, that one task searches at once.
 CELL_TOKENS = 1 << 20
 SET_COST = 256
-#: Sets in a group of the matrix, and tokens in a slice of it.
+#: Documents that show which shingles are widespread, and the cells these are marked in.
+#: Any marks give right results; they only decide how many sets meet.
+SAMPLE_DOCS = 4_000
+MARKS = 1 << 22
+WIDESPREAD = 4
+#: Sets in a group, and sets compared with an opened group at once.
 GROUP_SETS = 32
-SLICE_TOKENS = 1 << 13
+QUERIES = 512
 
 
 @dataclass(frozen=True)
@@ -43,16 +51,16 @@ class Likeness:
     words: int = 3
     percent: int = 90
 
-    def parts(self, size: np.ndarray) -> np.ndarray:
-        """One more than the shingles in which two alike sets can differ."""
-        return size * (100 - self.percent) // self.percent + 1
+    def differences(self, size: np.ndarray) -> np.ndarray:
+        """Shingles in which two alike sets can differ, if the smaller has ``size``."""
+        return size * (100 - self.percent) // self.percent
 
 
 def _size_classes(rule: Likeness, largest: int) -> np.ndarray:
     """Upper ends of the classes of set sizes; alike sets lie in one class or in neighbours."""
     ends = [rule.percent // (101 - rule.percent)]
     while ends[-1] < largest * 100 // rule.percent + 1:
-        ends.append(ends[-1] * 3 // 2 + 2)
+        ends.append(ends[-1] * 13 // 10 + 2)
     return np.array(ends, np.int64)
 
 
@@ -75,25 +83,30 @@ def _sums(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return low.astype(np.uint64) + (high.astype(np.uint64) << np.uint64(32))
 
 
-def _part_hashes(found: np.ndarray, of: np.ndarray, sizes: np.ndarray, classes: np.ndarray,
-                 chosen: np.ndarray, ends: np.ndarray, rule: Likeness) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all parts of the chosen texts, dealt as their size class asks, and their texts.
+def _part_hashes(found: np.ndarray, of: np.ndarray, sizes: np.ndarray, classes: np.ndarray, chosen: np.ndarray,
+                 ends: np.ndarray, rule: Likeness, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of the chosen texts, dealt as their size class asks, and their texts.
 
-    An empty part says nothing. Texts with one also give their smallest tokens,
-    enough of them that two alike texts have one in common.
+    An empty part says nothing. A text with more empty parts than there are
+    spare ones gives single tokens instead: its smallest, enough of them that two
+    alike texts have one in common.
     """
-    parts = np.where(chosen, rule.parts(ends[classes]), 0)
+    differ = rule.differences(ends[classes])
+    spare = np.where(differ > 0, differ // 5 + 2, 0)
+    parts = np.where(chosen, differ + 1 + spare, 0)
     base = np.concatenate(([0], np.cumsum(parts)))
     mine = chosen[of]
     token, owner = textbatch.mix(found[mine]), of[mine]
+    rare = ~marks[token % np.uint64(MARKS)] | (parts[owner] == 1)
     at = base[owner] + ((token >> np.uint64(20)) % parts[owner].astype(np.uint64)).astype(np.int64)
-    full = np.bincount(at, minlength=base[-1]) > 0
+    full = np.bincount(at[rare], minlength=base[-1]) > 0
     text = np.repeat(np.arange(len(sizes)), parts)
-    number = np.arange(base[-1]) - base[text]
-    salt = textbatch.mix((classes[text] * 1_000_003 + number).astype(np.uint64))
-    hashes = textbatch.mix(_sums(token, at, base[-1]) ^ salt)
+    salt = textbatch.mix((classes[text] * 1_000_003 + np.arange(base[-1]) - base[text]).astype(np.uint64))
+    hashes = textbatch.mix(_sums(token[rare], at[rare], base[-1]) ^ salt)
+    bare = chosen & (np.bincount(text[~full], minlength=len(sizes)) > spare)
+    full &= ~bare[text]
     extra, extra_of = [hashes[full]], [text[full]]
-    for t in np.unique(text[~full & (sizes[text] > 0)]):
+    for t in np.flatnonzero(bare):
         tokens = np.sort(token[slice(*np.searchsorted(owner, [t, t + 1]))])
         need = len(tokens) - -(-rule.percent * len(tokens) // 100) + 1
         extra.append(tokens[:need])
@@ -101,9 +114,29 @@ def _part_hashes(found: np.ndarray, of: np.ndarray, sizes: np.ndarray, classes:
     return np.concatenate(extra), np.concatenate(extra_of)
 
 
-def _describe(rule: Likeness):
+def widespread(docs: DataFrame, rule: Likeness) -> np.ndarray:
+    """Marks of shingles that several of at most SAMPLE_DOCS documents have."""
+    sample = (docs.filter("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(SAMPLE_DOCS).distinct())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in textbatch.slices(batch.column("text")):
+                cells = (textbatch.mix(distinct_shingles(texts, rule)[0]) % np.uint64(MARKS)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array([cells.tobytes()], pa.binary())], names=["cells"])
+
+    found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text")
+             .mapInArrow(run, "cells binary").toArrow())
+    count = np.zeros(MARKS, np.int64)
+    for cells in found["cells"]:
+        count += np.bincount(np.frombuffer(cells.as_buffer(), np.int32), minlength=MARKS)
+    return count >= WIDESPREAD
+
+
+def _describe(rule: Likeness, marks: Broadcast):
     """doc_id, n_shingles, a hash of the set in two numbers, and its part hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = marks.value
         for batch in batches:
             for texts in textbatch.slices(batch.column("text")):
                 found, of = distinct_shingles(texts, rule)
@@ -113,8 +146,8 @@ def _describe(rule: Likeness):
                 own = np.searchsorted(ends, sizes)
                 partner = np.searchsorted(ends, sizes * 100 // rule.percent)
                 some = sizes > 0
-                pairs = [_part_hashes(found, of, sizes, own, some, ends, rule),
-                         _part_hashes(found, of, sizes, partner, some & (partner > own), ends, rule)]
+                pairs = [_part_hashes(found, of, sizes, own, some, ends, rule, marked),
+                         _part_hashes(found, of, sizes, partner, some & (partner > own), ends, rule, marked)]
                 hashes, text = (np.concatenate(x) for x in zip(*pairs, strict=True))
                 order = np.argsort(text, kind="stable")
                 at = np.searchsorted(text[order], np.arange(n + 1)).astype(np.int32)
@@ -129,7 +162,7 @@ def _describe(rule: Likeness):
 
 def _tokens(rule: Likeness):
     """The sorted shingle hashes of each text as bytes, with the columns that place it."""
-    keep = ["cell", "family", "chunk", "other", "doc_id", "copies"]
+    keep = ["family", "chunks", "doc_id", "copies"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,48 +177,48 @@ def _tokens(rule: Likeness):
 
 
 def linked_pairs(sets: list[np.ndarray], chunk: np.ndarray, across: bool, percent: int) -> np.ndarray:
-    """Index pairs (i, j), i before j, of sets that are alike; chunks of two tasks meet ``across``."""
-    sizes = np.array([len(s) for s in sets])
+    """Index pairs of sets that are alike, each once; chunks of two tasks meet ``across``."""
     order = np.argsort([s[0] for s in sets], kind="stable")  # the smallest hash: alike sets become neighbours
-    owner = np.repeat(np.arange(len(sets)), sizes[order])
-    vocabulary, token = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    by_token = np.argsort(token, kind="stable")
-    owner, token = owner[by_token], token[by_token]
-    group = np.arange(len(sets)) // GROUP_SETS
-    size, side = sizes[order], chunk[order]
-    cuts = np.searchsorted(token, np.arange(0, len(vocabulary) + SLICE_TOKENS, SLICE_TOKENS))
-
-    def slices() -> Iterator[np.ndarray]:
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            matrix = np.zeros((len(sets), min(SLICE_TOKENS, len(vocabulary) - i * SLICE_TOKENS)), np.float32)
-            matrix[owner[a:b], token[a:b] - i * SLICE_TOKENS] = 1
-            yield matrix
-
-    starts = np.arange(0, len(sets), GROUP_SETS)
+    size = np.array([len(sets[i]) for i in order])
+    side = chunk[order]
+    token = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(sets)), size)
+    # Tokens that one set alone has can't be common to two.
+    shared = np.bincount(token)[token] > 1
+    owner, token = owner[shared], token[shared]
+    ends = np.searchsorted(owner, np.arange(len(sets) + 1))
     needed = -(-percent * size // 100)
-    if len(starts) > 1:
-        bound = np.zeros((len(sets), len(starts)), np.float32)
-        for matrix in slices():
-            bound += matrix @ np.maximum.reduceat(matrix, starts, axis=0).T
-        opened = bound >= needed[:, None]
-    else:
-        opened = np.ones((len(sets), 1), bool)
-    # A pair is compared once, from the later group.
-    opened &= group[:, None] >= np.arange(len(starts))[None, :]
-    queries = [np.flatnonzero(opened[:, g]) for g in range(len(starts))]
-    common = [np.zeros((len(q), len(group[s:s + GROUP_SETS])), np.float32)
-              for q, s in zip(queries, starts, strict=True)]
-    for matrix in slices():
-        for q, s, total in zip(queries, starts, common, strict=True):
-            if len(q):
-                total += matrix[q] @ matrix[s:s + GROUP_SETS].T
-    out = []
-    for q, s, total in zip(queries, starts, common, strict=True):
-        union = size[q][:, None] + size[s:s + GROUP_SETS][None, :] - total
-        x, y = np.nonzero(100 * total.astype(float) >= percent * union)
-        x, y = q[x], y + s
-        keep = (x > y) & (side[x] != side[y] if across else True)
-        out.append(np.column_stack((order[x[keep]], order[y[keep]])))
+    place = np.full(int(token.max(initial=-1)) + 1, -1)
+    out = [np.zeros((0, 2), np.int64)]
+    for start in range(0, len(sets), GROUP_SETS):
+        stop = min(start + GROUP_SETS, len(sets))
+        union = np.unique(token[ends[start]:ends[stop]])
+        place[union] = np.arange(len(union))
+        # Each pair is met once: from the later group, or within one.
+        at, of = place[token[ends[start]:]], owner[ends[start]:]
+        at, of = at[at >= 0], of[at >= 0]
+        bound = np.bincount(of, minlength=len(sets))
+        opened = np.flatnonzero((bound >= needed) & (bound > 0))
+        row = np.full(len(sets), -1)
+        row[opened] = np.arange(len(opened))
+        inside = row[of] >= 0
+        members = np.zeros((stop - start, len(union)), np.float32)
+        own = of < stop
+        members[of[own] - start, at[own]] = 1
+        queries = np.zeros((min(len(opened), QUERIES), len(union)), np.float32)
+        at, of = at[inside], row[of[inside]]
+        for first in range(0, len(opened), QUERIES):
+            some = slice(*np.searchsorted(of, [first, first + QUERIES]))
+            queries[:] = 0
+            queries[of[some] - first, at[some]] = 1
+            x = opened[first:first + QUERIES]
+            common = (queries[:len(x)] @ members.T).astype(float)
+            alike = 100 * common >= percent * (size[x][:, None] + size[start:stop][None, :] - common)
+            i, j = np.nonzero(alike)
+            i, j = x[i], j + start
+            keep = (i > j) & ((side[i] != side[j]) if across else True)
+            out.append(np.column_stack((order[i[keep]], order[j[keep]])))
+        place[union] = -1
     return np.concatenate(out)
 
 
@@ -206,7 +239,7 @@ def smallest_reachable(n: int, pairs: np.ndarray) -> np.ndarray:
 def _search(percent: int):
     """Links of the families in one cell: doc_id, links found, and its smallest linked document."""
     def run(table: pa.Table) -> pa.Table:
-        columns = {c: table[c].to_numpy() for c in ("family", "chunk", "other", "doc_id", "copies")}
+        columns = {c: table[c].to_numpy() for c in ("family", "chunk", "doc_id", "copies")}
         tokens = table["tokens"].combine_chunks()
         order = np.lexsort((columns["doc_id"], columns["family"]))
         family = columns["family"][order]
@@ -228,18 +261,19 @@ def _search(percent: int):
 
 
 def _place(members: DataFrame) -> DataFrame:
-    """Deal families to cells of about CELL_TOKENS; larger ones into chunks that all meet."""
-    weight = F.col("n_shingles") + SET_COST
-    families = members.groupBy("family").agg(F.sum(weight).alias("weight"))
-    total = families.agg(F.sum("weight")).first()[0] or 0
-    cells = total // CELL_TOKENS + 1
-    chunks = F.when(F.col("weight") > 2 * CELL_TOKENS, F.ceil(F.col("weight") * 2 / CELL_TOKENS)).otherwise(1)
-    placed = (members.join(families.select("family", chunks.cast("int").alias("chunks")), "family")
-              .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
+    """Into how many chunks each family's sets are dealt: one, unless a task can't hold it."""
+    families = members.groupBy("family").agg(F.sum(F.col("n_shingles") + SET_COST).alias("weight"))
+    chunks = F.when(F.col("weight") > CELL_TOKENS, F.ceil(F.col("weight") * 2 / CELL_TOKENS)).otherwise(1)
+    return members.join(families.select("family", chunks.cast("int").alias("chunks")), "family")
+
+
+def _meet(sets: DataFrame, cells: int) -> DataFrame:
+    """Deal sets to cells: small families share one, every two chunks of a large one have their own."""
+    dealt = (sets.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
     meeting = F.xxhash64("family", F.least("chunk", "other"), F.greatest("chunk", "other"))
-    return placed.withColumn("cell", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("family"), F.lit(cells)))
-                             .otherwise(meeting))
+    return dealt.withColumn("cell", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("family"), F.lit(cells)))
+                            .otherwise(meeting))
 
 
 def join_similar(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
@@ -249,8 +283,9 @@ def join_similar(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     counts a document's direct partners, equal texts included. Null, empty and
     wordless texts have no shingles and no partner. doc_id must be a whole number.
     """
+    marks = docs.sparkSession.sparkContext.broadcast(widespread(docs, rule))  # MARKS bytes
     sized = stage(docs.select("doc_id", "text").mapInArrow(
-        _describe(rule), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, parts array<bigint>"),
+        _describe(rule, marks), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, parts array<bigint>"),
         "shingle-sets")
     same = ["set_a", "set_b", "n_shingles"]
     sets = (sized.filter("n_shingles > 0 and doc_id is not null").groupBy(*same)
@@ -265,11 +300,11 @@ def join_similar(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
                     .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles", "copies"),
                     "families")
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
+    tokens = (thin_out(texts, members, "doc_id").join(_place(members), "doc_id")
+              .mapInArrow(_tokens(rule), "family bigint, chunks int, doc_id bigint, copies bigint, tokens binary"))
+    weight = members.agg(F.sum(F.col("n_shingles") + SET_COST)).first()[0] or 0
     found = stage(
-        thin_out(texts, members, "doc_id").join(_place(members), "doc_id")
-        .mapInArrow(_tokens(rule), "cell bigint, family bigint, chunk int, other int, doc_id bigint, copies bigint, "
-                                   "tokens binary")
-        .groupBy("cell").applyInArrow(_search(rule.percent), "doc_id bigint, links bigint, root bigint"), "links")
+        _meet(tokens, weight * 2 // CELL_TOKENS + 1).groupBy("cell").applyInArrow(_search(rule.percent), "doc_id bigint, links bigint, root bigint"), "links")
     component = connected_components(found, "doc_id", "root")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     judged = (first.join(links, first["first"] == links["doc_id"], "left").drop("doc_id")
