@@ -73,12 +73,22 @@ class Texts:
         Equal strings have equal hashes wherever they lie. ``table`` maps bytes
         first, for example to lower case.
         """
+        sums = self._running_sums(table)
+        back = _power_table(_INVERSE, len(self.data) + 1)
+        return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+    def hash_runs(self, size: int) -> np.ndarray:
+        """Hashes of all runs of ``size`` bytes, across texts too."""
+        sums = self._running_sums(None)
+        back = _power_table(_INVERSE, len(self.data) + 1)[:len(self.data) - size + 1]
+        return mix((sums[size:] - sums[:-size]) * back + np.uint64(size))
+
+    def _running_sums(self, table: np.ndarray | None) -> np.ndarray:
         if self._sums is None:
             coded = _BYTES[self.data if table is None else table[self.data]]
             coded *= _power_table(_BASE, len(self.data) + 1)[:len(coded)]
             self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(coded, dtype=np.uint64)))
-        back = _power_table(_INVERSE, len(self.data) + 1)
-        return mix((self._sums[ends] - self._sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+        return self._sums
 
     def words(self, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text number of every run of bytes without a separator."""
