@@ -79,7 +79,7 @@ def header_text(columns: Sequence[str]) -> str:
 # ----------------------------------------------------------------- parsing
 def strip_line(line: Column, line_no: Column) -> Column:
     """A physical line without one trailing CR and, on line 1, a leading BOM."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
 
 

@@ -15,10 +15,9 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
-    large ``df`` is.
+    Every partition sends one number, so no task receives the rows themselves.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
@@ -64,6 +63,8 @@ def skew_aware_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: st
     """
     if fits_broadcast(small, max_rows):
         return big.join(F.broadcast(small), list(on), how)
+    if big.isStreaming:  # a stream can't be counted ahead
+        return big.join(small, list(on), how)
     hot = [v for v in hot_values(big, hot_column, hot_share) if v is not None]
     if not hot:
         return big.join(small, list(on), how)

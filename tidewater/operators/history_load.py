@@ -30,12 +30,15 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 def with_new_ids(rows: DataFrame, first_id: int) -> DataFrame:
     """``rows`` with ``id`` = ``first_id``, ``first_id + 1``, ... (dense, unique).
 
-    ``rows`` must be deterministic across evaluations (for example, read
-    from files), since ids are counted in one pass and assigned in another.
+    Rows are stored with their position first, so counting them and giving
+    out ids see the same partitions.
     """
     tagged = rows.select("*", F.spark_partition_id().alias("__part"),
                          F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))
                          .alias("__pos"))
+    stored = new_work_dir(rows.sparkSession, "new_ids")
+    tagged.write.parquet(stored)
+    tagged = rows.sparkSession.read.schema(tagged.schema).parquet(stored)
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0))

@@ -82,7 +82,8 @@ def estimate_export(df: DataFrame, *, sample_rows: int = SAMPLE_ROWS, seed: int
     fraction = min(1.0, 4.0 * sample_rows / total)
     json_len = F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
                                   {"ignoreNullFields": "false"}))
-    sample = df.sample(fraction=fraction, seed=seed).limit(sample_rows)
+    # A random order, so that the rows kept come from all parts of the table.
+    sample = df.sample(fraction=fraction, seed=seed).orderBy(F.rand(seed)).limit(sample_rows)
     avg = sample.agg(F.avg(json_len).alias("avg_row_size"))
     out = avg.select(F.lit(total).cast("bigint").alias("total_rows"), "avg_row_size")
     out = out.withColumn("estimated_bytes",

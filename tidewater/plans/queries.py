@@ -21,7 +21,8 @@ class NotAQuery(ValueError):
     """The statement is not a read-only query."""
 
 
-_TRAILING = re.compile(r";\s*$")
+# A semicolon with nothing after it but white space, comments and more semicolons.
+_TRAILING = re.compile(r";(?:\s|;|--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/)*\Z", re.DOTALL)
 
 
 def register_views(tables: Tables, names: Iterable[str] | None = None) -> None:
@@ -32,12 +33,15 @@ def register_views(tables: Tables, names: Iterable[str] | None = None) -> None:
 
 def run_select(spark: SparkSession, query: str) -> DataFrame:
     """The result of a read-only query; refuses any other statement."""
-    body = _TRAILING.sub("", query.strip())
-    if not body:
+    body = query.strip()
+    if not body.strip("; \t\r\n"):
         raise NotAQuery("empty statement")
     try:
         return spark.sql(f"SELECT * FROM (\n{body}\n) AS user_query")
     except PySparkException as err:
         if "PARSE_SYNTAX_ERROR" in str(err) or "ParseException" in type(err).__name__:
+            ended = _TRAILING.search(body)
+            if ended:  # a complete statement, whose end the subquery can't hold
+                return run_select(spark, body[:ended.start()])
             raise NotAQuery(f"not a read-only query: {query!r}") from err
         raise

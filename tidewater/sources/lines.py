@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.joins import join_small
+from tidewater.session import new_work_dir
 
 
 def read_lines(spark: SparkSession, path: str | list[str], *,
@@ -33,15 +34,19 @@ def read_lines(spark: SparkSession, path: str | list[str], *,
                F.monotonically_increasing_id().alias("pos"),
                F.col("value").alias("line"),
            ))
+    # Stored before it is numbered: a second scan could split the files
+    # differently, and positions of one scan mean nothing in another.
+    stored = new_work_dir(spark, "lines")
+    raw.write.parquet(stored)
+    raw = spark.read.schema(raw.schema).parquet(stored)
     splits = raw.groupBy("file_name", "split_start").agg(
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
     per_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    # One row per file split; stored once so its size check and the join
-    # read it instead of scanning the files again.
+    # One row per file split.
     splits = splits.withColumn(
         "first_line", F.coalesce(F.sum("n").over(per_file), F.lit(0)) + 1
-    ).drop("n").checkpoint()
+    ).drop("n")
     numbered = join_small(raw, splits, ["file_name", "split_start"], "inner")
     return numbered.select(
         "file_name",
