@@ -151,8 +151,8 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_failing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass their own rules and come from an acceptable host."""
-    measured = stage(measure_rules(docs, docs.columns), "host-rules")
+    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "source", "text")
+    measured = stage(measure_rules(packed, ["doc", "source"]), "host-rules")
     verdicts = host_verdicts(measured)
     joined = measured.join(verdicts, measured["source"].eqNullSafe(verdicts["host"]), "left")
-    return joined.filter(~F.col("base_failed") & ~F.col("host_failed")).select(
-        *[measured[c] for c in docs.columns])
+    return joined.filter(~F.col("base_failed") & ~F.col("host_failed")).select("doc.*")

@@ -239,7 +239,7 @@ def smallest_reachable(n: int, pairs: np.ndarray) -> np.ndarray:
 def _search(percent: int):
     """Links of the families in one cell: doc_id, links found, and its smallest linked document."""
     def run(table: pa.Table) -> pa.Table:
-        columns = {c: table[c].to_numpy() for c in ("family", "chunk", "doc_id", "copies")}
+        columns = {c: table[c].to_numpy() for c in ("family", "chunk", "other", "doc_id", "copies")}
         tokens = table["tokens"].combine_chunks()
         order = np.lexsort((columns["doc_id"], columns["family"]))
         family = columns["family"][order]
@@ -249,7 +249,7 @@ def _search(percent: int):
             rows = order[a:b]
             sets = [np.frombuffer(tokens[int(r)].as_buffer(), np.uint64) for r in rows]
             doc, copies = columns["doc_id"][rows], columns["copies"][rows]
-            across = columns["chunk"][rows].min() != columns["chunk"][rows].max()
+            across = bool(columns["chunk"][rows[0]] != columns["other"][rows[0]])
             pairs = linked_pairs(sets, columns["chunk"][rows], across, percent)
             count = (np.bincount(pairs[:, 0], weights=copies[pairs[:, 1]], minlength=len(rows))
                      + np.bincount(pairs[:, 1], weights=copies[pairs[:, 0]], minlength=len(rows)))
