@@ -23,7 +23,7 @@ ACTIVE_USERS_QUERY = "SELECT * FROM app_users WHERE active = 1"
 
 def read_back_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of exported CSV files (no header lines), one row per record."""
-    recs = restore.records(read_lines(spark, path))
+    recs = restore.records(read_lines(spark, path), crlf=False)
     return recs.select(F.col("text").alias("record"))
 
 
@@ -58,7 +58,7 @@ def backup_restore_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     target = ParquetTables(spark, f"{work}/tables")
     transfer.copy_structure(source, "posts", target, "posts")
     lines = read_lines(spark, path)
-    restore.restore_into(lines, target.schema("posts"), target, "posts", zone=ZONE,
+    restore.restore_into(lines, target.schema("posts"), target, "posts", zone=ZONE, crlf=False,
                          quarantine=(target, "posts_rejected"))
     return target.read("posts")
 

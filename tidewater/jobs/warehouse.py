@@ -10,6 +10,7 @@ import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import checks, history, snapshot
 from tidewater.sources.tables import ParquetTables
@@ -43,6 +44,17 @@ def stock_snapshot(spark: SparkSession, data_dir: str,
     return snapshot.stock_snapshot(*_inputs(spark, data_dir), params)
 
 
+def stock_snapshot_of_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """The snapshot as the run on the morning after ``day`` would have made it.
+
+    Only inbound lines that existed then count; the masters count as they are now.
+    """
+    as_of = dt.datetime.combine(day + dt.timedelta(days=1), SNAPSHOT.as_of.time())
+    inbound, *masters = _inputs(spark, data_dir)
+    known = inbound.filter(F.col("add_time") < F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return snapshot.stock_snapshot(known, *masters, replace(SNAPSHOT, as_of=as_of))
+
+
 def stock_snapshot_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot over active SKUs only (master flag exactly ``Y``)."""
     return snapshot.stock_snapshot(*_inputs(spark, data_dir),

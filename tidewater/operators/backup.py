@@ -10,8 +10,8 @@ built-in expressions and write them as text in parallel. The header goes in
 front of the first record of every file: each task knows the position of
 each row within its partition, and with ``max_records_per_file`` set the
 writer starts a new file every that many rows, so the rows at multiples of
-it are exactly the first rows of files. The job commits all files or none;
-a re-run replaces the folder only when asked to overwrite.
+it are exactly the first rows of files. Files appear when the job commits; a
+re-run replaces the folder only when asked to overwrite.
 """
 
 from __future__ import annotations
@@ -49,6 +49,18 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _drop_empty_files(spark: SparkSession, path: str) -> None:
+    """Remove zero-length part files from a folder that was just written.
+
+    Spark writes a file for the first partition even when it has no rows.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(hpath):
+        if status.getLen() == 0 and status.getPath().getName().startswith("part-"):
+            fs.delete(status.getPath(), False)
+
+
 def export_csv(df: DataFrame, path: str, *, zone: str = "UTC", overwrite: bool = False,
                max_records_per_file: int | None = None,
                order_by: list[str] | None = None,
@@ -85,4 +97,5 @@ def export_csv(df: DataFrame, path: str, *, zone: str = "UTC", overwrite: bool =
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.text(path)
+    _drop_empty_files(spark, path)
     return observed_rows(obs)

@@ -1,23 +1,31 @@
 """Key and index checks: rows that would break a key on the target.
 
 Parquet tables and most file formats keep no constraints, so a primary key
-or unique index the target declares becomes a data check here. Both checks
-aggregate in two steps (whole rows, then keys), each with a map-side
-partial aggregation, so a key held by a third of all rows costs no more
-than any other.
+or unique index the target declares becomes a data check here. Keys are
+counted first, so only key columns are shuffled; whole rows are compared for
+the keys that break the rule alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key value: ``row_count`` and ``distinct_rows`` (NULL equals NULL)."""
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+def _key_groups(df: DataFrame, keys: Sequence[str], broken: Column) -> DataFrame:
+    """Per key value that is ``broken``: ``row_count`` and ``distinct_rows``.
+
+    ``broken`` may use the keys and ``row_count``; NULL equals NULL.
+    """
+    found = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter(broken)
+             .select(*[F.col(k).alias(f"__{k}") for k in keys]))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    whole = (df.join(found, same_key, "left_semi")
+             .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")))
     return whole.groupBy(*keys).agg(
         F.sum("__n").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"))
@@ -29,8 +37,7 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    return (_key_groups(df, keys)
-            .filter((F.col("row_count") > 1) | any_null)
+    return (_key_groups(df, keys, (F.col("row_count") > 1) | any_null)
             .select(*keys, "row_count", "distinct_rows"))
 
 
@@ -48,7 +55,7 @@ def repeated_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFra
     ``row_count`` and ``distinct_rows``."""
     parts = []
     for name, (df, keys) in tables.items():
-        g = _key_groups(df, keys).filter(F.col("row_count") > 1)
+        g = _key_groups(df, keys, F.col("row_count") > 1)
         parts.append(g.select(
             F.lit(name).alias("table_name"),
             F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])

@@ -1,29 +1,29 @@
-"""Add one day's stock snapshot to the history table, all or nothing.
+"""Add stock snapshots to the history table, each day whole or not at all.
 
-The history is stored partitioned by stock day. A run replaces the whole
-partition of its stock day with the new snapshot rows (dynamic partition
-overwrite), so a re-run, or a run after one that stopped part way, leaves
-exactly one load of that day; other days stay as they are. The write is a
-single job that commits all of its files or none.
+Each stock day is a part of the history that is replaced as a whole (see
+``operators.versions``): readers see the day's old rows until the new ones
+are complete, and a snapshot without rows empties the day.
 
 Ids: every new row gets an id above the largest id the history held before
-the run, unique without a global sort. The snapshot rows are first written
-to a staging table in the shared work folder, so their partitioning is
-fixed; each partition's rows are then counted, a running total over the
-partitions (one row per partition) gives each partition its first id, and a
-row's id is that plus its position within the partition.
+the run, unique without a global sort. The rows are first stored, so their
+partitioning is fixed; each partition's rows are then counted, a running
+total over the partitions (one row per partition) gives each partition its
+first id, and a row's id is that plus its position within the partition.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.joins import join_small
+from tidewater.operators import versions
 from tidewater.session import new_work_dir
-from tidewater.sources.tables import ParquetTables, Tables
+from tidewater.sources.tables import Tables
 
-DAY_COLUMN = "stock_day"
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
@@ -49,18 +49,32 @@ def with_new_ids(rows: DataFrame, first_id: int) -> DataFrame:
         *rows.columns)
 
 
-def load_stock_day(snapshot: DataFrame, tables: Tables, history: str) -> int:
-    """Replace the snapshot's stock day in ``history``; returns rows written."""
-    spark = snapshot.sparkSession
+def create_history(rows: DataFrame, tables: Tables, history: str) -> int:
+    """Store ``rows`` as a new history whose stock days can be replaced."""
+    return versions.create(tables, history, rows, F.to_date("stock_date").cast("string"))
+
+
+def load_stock_day(snapshot: DataFrame, tables: Tables, history: str, day: dt.date) -> int:
+    """Make ``snapshot`` all that ``history`` holds of ``day``; returns rows written."""
     max_id = tables.read(history).agg(F.max("id")).first()[0]
-    first_id = (max_id or 0) + 1
-    staging = ParquetTables(spark, new_work_dir(spark, "stock_day_staging"))
-    staging.write_new("snapshot", snapshot)
-    staged = staging.read("snapshot")
-    rows = with_new_ids(staged, first_id).withColumn(DAY_COLUMN, F.to_date("stock_date"))
-    return tables.replace_partitions(history, rows, [DAY_COLUMN])
+    rows = with_new_ids(snapshot, (max_id or 0) + 1)
+    return versions.replace_part(tables, history, rows, day.isoformat())
+
+
+def load_missing_days(snapshot_of: Callable[[dt.date], DataFrame], tables: Tables, history: str,
+                      first: dt.date, last: dt.date) -> list[dt.date]:
+    """Load each day from ``first`` to ``last`` of which the history has no row."""
+    day = F.to_date("stock_date")
+    found = (read_history(tables, history).select(day.alias("day")).distinct()
+             .filter(F.col("day").between(F.lit(first), F.lit(last))).collect())  # a row a day
+    present = {r.day for r in found}
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    missing = [d for d in days if d not in present]
+    for d in missing:
+        load_stock_day(snapshot_of(d), tables, history, d)
+    return missing
 
 
 def read_history(tables: Tables, history: str) -> DataFrame:
-    """The history without its partition column."""
-    return tables.read(history).drop(DAY_COLUMN)
+    """The history's current rows."""
+    return versions.read_current(tables, history)

@@ -173,17 +173,21 @@ def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: i
     return single.unionByName(multi)
 
 
-def records(lines: DataFrame, *, multiline: bool = True,
+def records(lines: DataFrame, *, multiline: bool = True, crlf: bool = True,
             block_lines: int = BLOCK_LINES) -> DataFrame:
     """Records of backup files with their header.
 
+    With ``crlf``, lines may end in CRLF and lose one CR. Pass False for files
+    known to end lines in LF alone, as our exports do, to keep CRs in values.
+
     Columns: ``file_name, line_no`` (first physical line), ``text`` (NULL for
     a multi-line record whose field count is wrong), ``field_count``,
     ``table_name, header, header_count``.
     """
     file_headers = headers(lines)
     body = lines.filter(F.col("line_no") >= 2).select(
-        "file_name", "line_no", strip_line(F.col("line"), F.col("line_no")).alias("text"))
+        "file_name", "line_no",
+        (strip_line(F.col("line"), F.col("line_no")) if crlf else F.col("line")).alias("text"))
     if multiline:
         recs = _multi_line_records(body, file_headers, block_lines)
     else:
@@ -469,7 +473,8 @@ def lines_of_table(lines: DataFrame, table: str) -> DataFrame:
 
 
 def restore_into(lines: DataFrame, schema: T.StructType, tables, target: str, *,
-                 zone: str = "UTC", multiline: bool = True, day_first: bool = False,
+                 zone: str = "UTC", multiline: bool = True, crlf: bool = True,
+                 day_first: bool = False,
                  quarantine: tuple | None = None) -> tuple[int, int]:
     """Restore backup lines into ``target``; returns (rows kept, records rejected).
 
@@ -478,14 +483,15 @@ def restore_into(lines: DataFrame, schema: T.StructType, tables, target: str, *,
     append all read the same result. Rejected records go to ``quarantine``
     (a ``(store, table)`` pair) when given.
     """
-    recs = records(lines, multiline=multiline)
+    recs = records(lines, multiline=multiline, crlf=crlf)
     kept, rejected = split(classify(recs, schema, zone=zone, day_first=day_first),
                            schema.fieldNames())
     files = lines.select("file_name").distinct()
     empty = files.join(kept.select("file_name").distinct(), ["file_name"], "left_anti")
-    empty_files = [r.file_name for r in empty.limit(10).collect()]
-    if empty_files:
-        raise RestoreError(f"files without a valid record: {sorted(empty_files)}")
+    n_empty = empty.count()
+    if n_empty:
+        first = [r.file_name for r in empty.orderBy("file_name").limit(10).collect()]
+        raise RestoreError(f"{n_empty} files without a valid record, the first being {first}")
     n_rej = 0
     if quarantine is not None:
         q_store, q_table = quarantine

@@ -35,15 +35,28 @@ from tidewater.sources.tables import Tables
 DEFAULT_BATCH_ROWS = 1000
 
 
+# Copies of a target row that may reach a join, one from each group of tasks.
+_TARGET_COPIES = 64
+
+
+def _few_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with at most ``_TARGET_COPIES`` copies of each, for existence checks.
+
+    Copies collapse map-side, so a repeated row never piles up in one task. A
+    plain ``distinct`` would lend its shuffle to the join, and adaptive
+    execution then can't split a hot key of the other side.
+    """
+    group = F.spark_partition_id() % F.lit(_TARGET_COPIES)
+    return rows.withColumn("__group", group).distinct().drop("__group")
+
+
 def missing_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key does not occur in the target.
 
-    The target side is reduced to its distinct keys first (aggregated
-    map-side, and already partitioned for the join), so a key repeated in
-    the target never piles up in one task; a hot key on the source side is
-    split by adaptive execution.
+    The target side is reduced to few copies of each key first; a hot key on
+    the source side is split by adaptive execution.
     """
-    return source.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    return source.join(_few_copies(target.select(*keys)), list(keys), "left_anti")
 
 
 def _match(s: Column, t: Column, null_safe: bool, collation: str | None) -> Column:
@@ -59,9 +72,7 @@ def missing_by_row(source: DataFrame, target: DataFrame, *, null_safe: bool = Tr
     cols = source.columns
     t_by_lower = {c.lower(): c for c in target.columns}
     s = source.alias("__s")
-    # Only existence matters: distinct target rows, so repeated copies in the
-    # target collapse map-side before the shuffle.
-    t = target.select(*[t_by_lower[c.lower()] for c in cols]).distinct().alias("__t")
+    t = _few_copies(target.select(*[t_by_lower[c.lower()] for c in cols])).alias("__t")
     conds = [_match(F.col(f"__s.`{c}`"), F.col(f"__t.`{t_by_lower[c.lower()]}`"),
                     null_safe, collations.get(c.lower()))
              for c in cols]

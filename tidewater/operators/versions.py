@@ -1,0 +1,79 @@
+"""Replace parts of a stored table so that readers see the old rows or the new ones.
+
+The new rows of a part (a day, or the whole table) are first written in full
+to a partition of their own. One row in the table ``<name>_versions`` then
+makes them current. A stop before that row leaves the old rows current, and
+the rows written so far are never read. Superseded rows stay stored; copy
+``read_current`` to a new table to be rid of them.
+
+One writer at a time may replace the same part.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.functions.joins import join_small
+from tidewater.sources.tables import Tables
+
+PART = "part_name"
+VERSION = "part_version"
+WHOLE_TABLE = "all"
+
+
+def _version(number: int) -> str:
+    return f"v{number:020d}"  # text order is number order
+
+
+def _log(name: str) -> str:
+    return f"{name}_versions"
+
+
+def create(tables: Tables, name: str, rows: DataFrame, part: Column | None = None) -> int:
+    """Create ``name`` with ``rows``, dealt to parts by the text column ``part``.
+
+    Rows whose part is NULL can't be replaced later and always count.
+    """
+    part = F.lit(WHOLE_TABLE) if part is None else part
+    return tables.write_new(
+        name, rows.withColumn(PART, part).withColumn(VERSION, F.lit(_version(0))),
+        partition_by=[PART, VERSION])
+
+
+def replace_part(tables: Tables, name: str, rows: DataFrame, part: str = WHOLE_TABLE) -> int:
+    """Make ``rows`` (possibly none) all that ``part`` holds; returns their count."""
+    version = _version(time.time_ns())
+    written = tables.replace_partitions(
+        name, rows.withColumn(PART, F.lit(part)).withColumn(VERSION, F.lit(version)),
+        [PART, VERSION])
+    entry = tables.spark.createDataFrame(
+        [(part, version)], f"{PART} string, {VERSION} string").coalesce(1)
+    if tables.exists(_log(name)):
+        tables.append(_log(name), entry)
+    else:
+        tables.write_new(_log(name), entry)
+    return written
+
+
+def read_current(tables: Tables, name: str) -> DataFrame:
+    """The table's current rows, without the columns kept for versions."""
+    rows = tables.read(name)
+    if not tables.exists(_log(name)):
+        return rows.filter(F.col(VERSION) == _version(0)).drop(PART, VERSION)
+    newest = tables.read(_log(name)).groupBy(PART).agg(F.max(VERSION).alias("__newest"))
+    rows = rows.withColumn(PART, F.col(PART).cast("string"))
+    return (join_small(rows, newest, [PART], "left")
+            .filter(F.col(VERSION) == F.coalesce("__newest", F.lit(_version(0))))
+            .drop(PART, VERSION, "__newest"))
+
+
+def newest_batches(rows: DataFrame, unit: list[str], batch: str) -> DataFrame:
+    """Of each unit, the rows of its largest ``batch``, all copies kept.
+
+    For results that store a whole unit again with every batch that touches it.
+    """
+    newest = rows.groupBy(*unit).agg(F.max(batch).alias(batch))
+    return join_small(rows, newest, [*unit, batch], "inner").select(*rows.columns)
