@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Callable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from tidewater.llm.byte_bpe import CACHE_WORDS, byte_characters
@@ -14,6 +15,18 @@ _LATIN_PARTS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\sa-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
 
 
+class _Remembered(dict):
+    """Ids by word; a word not seen before is encoded when it is asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
+
+
 class WordIds:
     """Encodes texts by a tokenizer whose words do not depend on their neighbours.
 
@@ -33,21 +46,20 @@ class WordIds:
 
     def _word(self, word: str) -> bytes:
         lowered = word.lower()
+        if lowered.isascii() and lowered.isalpha():
+            return self._part(lowered)
         # Special tokens may stand in a text; the library finds them.
         if not word.isprintable() or max(lowered, default="") > "ÿ" or "<|" in word:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-            return np.array(ids, np.uint32).tobytes()
-        out = []
-        for part in _LATIN_PARTS.findall(lowered):
-            ids = self._parts.get(part)
-            if ids is None:
-                shown = part.encode("utf-8").decode("latin-1").translate(self._shown)
-                ids = np.array([t.id for t in self._model.tokenize(shown)], np.uint32).tobytes()
-                if len(self._parts) >= CACHE_WORDS:
-                    self._parts.clear()
-                self._parts[part] = ids
-            out.append(ids)
-        return b"".join(out)
+            return array("I", ids).tobytes()
+        return b"".join(map(self._parts.__getitem__, _LATIN_PARTS.findall(lowered)))
+
+    def _part(self, part: str) -> bytes:
+        if len(self._parts) >= CACHE_WORDS:
+            self._parts.clear()
+        if not part.isascii():
+            part = part.encode("utf-8").decode("latin-1").translate(self._shown)
+        return array("I", [t.id for t in self._model.tokenize(part)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """All ids of a text as unsigned little-endian 32-bit numbers."""
@@ -55,12 +67,9 @@ class WordIds:
             self._tokenizer = Tokenizer.from_str(self.spec)
             self._model = self._tokenizer.model
             self._shown = dict(enumerate(byte_characters()))
-            self._parts: dict[str, bytes] = {}
-            self._words: dict[str, bytes] = {}
-        words, known = text.replace("\n", " ").split(" "), self._words
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        ids = b"".join([known[w] for w in words])
-        if len(known) > CACHE_WORDS:
-            known.clear()
+            self._parts = _Remembered(self._part)
+            self._words = _Remembered(self._word)
+        ids = b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
+        if len(self._words) > CACHE_WORDS:
+            self._words.clear()
         return ids
