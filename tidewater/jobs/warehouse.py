@@ -44,7 +44,8 @@ def stock_snapshot(spark: SparkSession, data_dir: str,
     return snapshot.stock_snapshot(*_inputs(spark, data_dir), params)
 
 
-def stock_snapshot_of_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+def stock_snapshot_of_day(spark: SparkSession, data_dir: str,
+                          day: dt.date = SNAPSHOT.stock_date.date()) -> DataFrame:
     """The snapshot as the run on the morning after ``day`` would have made it.
 
     Only inbound lines that existed then count; the masters count as they are now.
