@@ -242,6 +242,60 @@ def test_classifiers_on_held_out_documents(spark, sf1):
     assert graded.selected[graded.quality == 1].mean() > 0.98 and graded.selected[graded.quality == 0].mean() < 0.1
 
 
+@pytest.fixture(scope="module")
+def phrases(spark):
+    """Made-up texts of the same words in both classes; only toxic ones say "blue lamp", after very many words."""
+    rng = random.Random(5)
+    made = []
+    for i in range(3_000):
+        toxic = int(i % 5 == 0)
+        phrase = ["blue", "lamp"] if toxic else ["lamp", "blue"]
+        around = [f"w{rng.randrange(900)}" for _ in range(2)]
+        made.append((i, " ".join([around[0], *phrase, around[1], *rng.choices("abcd", k=3)]), toxic))
+    return spark.createDataFrame(made, "doc_id long, text string, toxic int").repartition(3).cache()
+
+
+def test_toxic_phrase_of_ordinary_words_counts_after_any_number_of_words(spark, phrases):
+    model = toxicity.train_toxicity(phrases.select("doc_id", "text"), phrases.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([(1, "a blue lamp b"), (2, "a lamp blue b")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
+    assert score[1] > 0.5 > score[2]
+
+
+def test_toxicity_ratio_equals_full_count(phrases):
+    texts = [(r.text.split(), r.toxic) for r in phrases.collect()]
+    count, before, after = [Counter(), Counter()], defaultdict(set), [defaultdict(set), defaultdict(set)]
+    for words, toxic in texts:
+        count[toxic].update(set(words))
+        for third, previous, word in zip(["", *words], words, words[1:], strict=False):
+            before[word].add(previous)
+            after[toxic][previous, word].add(third)
+    sizes, together = [c.total() for c in count], count[0] + count[1]
+    total, different = sum(sizes), sum(len(before[w]) + 0.5 for w in together)
+    shared = {w: (n - 0.75 + 0.75 * len(together) * (len(before[w]) + 0.5) / different) / total
+              for w, n in together.items()}
+
+    def kept(n, expected):
+        return max(n - toxicity.EXCESS * expected - toxicity.SPREAD * (expected + 1) ** 0.5, 0)
+
+    own = [{w: kept(count[s][w], sizes[s] * shared[w]) for w in together} for s in (0, 1)]
+
+    def chance(s, previous, word):
+        found = (own[s][word] + (sizes[s] - sum(own[s].values())) * shared[word]) / sizes[s]
+        if previous is None:
+            return found
+        share, pair = sizes[s] / total, (previous, word)
+        everywhere = len(after[0][pair] | after[1][pair])
+        return found + kept(len(after[s][pair]), everywhere * share) / (together[previous] * share + toxicity.CONTEXT_TRUST)
+
+    model = toxicity.build_model(phrases.select("text", "toxic"))
+    got = {r.doc_id: r.ratio for r in toxicity.rate_texts(phrases, model, "doc_id").collect()}
+    rows = {r.doc_id: r.text.split() for r in phrases.limit(200).collect()}
+    for i, words in rows.items():
+        gain = [np.log(chance(1, p, w) / chance(0, p, w)) for p, w in zip([None, *words], words, strict=False)]
+        assert got[i] == pytest.approx(np.mean(gain), abs=1e-9)
+
+
 def test_empty_tables(spark, docs, labels):
     none, no_labels = docs.limit(0), labels.limit(0)
     tokenizer = packing.read_tokenizer()

@@ -9,27 +9,29 @@ uses it clearly more than the other; rare expressions weigh the same in both.
 A text's score is the difference of the two log-likelihoods per word, mapped to
 a probability on labelled texts that the counts have not seen.
 
-Words and word pairs are counted in hashed tables of fixed size. Counts grow
-with the corpus; the tables that tasks receive do not.
+Words and word pairs are counted exactly, by key. Most of them weigh the same in
+both classes and add a constant; the others form a table of gains that grows with
+the corpus and is joined to the texts' words and pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import textbatch
 from tidewater.llm.reducer import thin_out
+from tidewater.llm.staging import stage
 
-WORDS = 1 << 18
-PAIRS = 1 << 20
-#: Cells of the tables that are summed together.
-CHUNK = 1 << 14
+#: 64-bit words of the bitmap that thins out expressions before they are joined: 8 megabytes.
+MARKS = 1 << 20
 #: Taken from shared counts in favour of continuation counts.
 DISCOUNT = 0.75
 #: A class keeps what it counts beyond EXCESS times the expected count and
@@ -37,20 +39,12 @@ DISCOUNT = 0.75
 EXCESS, SPREAD = 2.0, 3.0
 #: Added to the count of a context: pairs matter only after well-known words.
 CONTEXT_TRUST = 100_000.0
-#: Pairs met after more different words than a bitmap can tell apart; their words decide.
-RELIABLE = 64.0
 #: Labelled documents that the score is mapped to a probability on.
 CALIBRATION_DOCS = 5_000
 #: Folds of training ids; the last is left for calibration.
 HELD_OUT, CALIBRATION = 0, 4
 
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-#: Tables by name: cells and kind. Bitmaps mark which of 64 groups of words came before a
-#: pair or a word, so copies of one text count its pairs once.
-_TABLES = {
-    "words_0": (WORDS, np.int64), "words_1": (WORDS, np.int64),
-    "pairs_0": (PAIRS, np.uint64), "pairs_1": (PAIRS, np.uint64), "before": (WORDS, np.uint64),
-}
 
 
 def fold(doc_id: str = "doc_id"):
@@ -67,10 +61,6 @@ def _expressions(texts: textbatch.Texts) -> tuple[np.ndarray, np.ndarray, np.nda
     return words, owner, second, pairs
 
 
-def _bits(h: np.ndarray) -> np.ndarray:
-    return np.uint64(1) << (h >> np.uint64(58))
-
-
 def _first_in_text(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Marks the first of equal expressions of a text: one text repeating itself proves little."""
     first = np.zeros(len(hashes), bool)
@@ -78,97 +68,132 @@ def _first_in_text(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return first
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tables of one task, in chunks."""
-    tables = {name: np.zeros(size, kind) for name, (size, kind) in _TABLES.items()}
-    seen = False
-    for batch in batches:
-        toxic = batch.column("toxic").to_numpy()
-        for texts in textbatch.slices(batch.column("text")):
-            words, owner, second, pairs = _expressions(texts)
-            at, pair_at = words % np.uint64(WORDS), pairs % np.uint64(PAIRS)
-            label = toxic[texts.first + owner] if len(owner) else np.zeros(0, int)
-            seen = seen or len(words) > 0
-            new = _first_in_text(words, owner)
-            third = np.where(owner[np.maximum(second - 2, 0)] == owner[second], words[second - 2], np.uint64(0))
-            for side in (0, 1):
-                mine, mine2 = new & (label == side), label[second] == side
-                tables[f"words_{side}"] += np.bincount(at[mine].astype(np.int64), minlength=WORDS)
-                np.bitwise_or.at(tables[f"pairs_{side}"], pair_at[mine2], _bits(third[mine2]))
-            np.bitwise_or.at(tables["before"], at[second], _bits(words[second - 1]))
-    if seen:
-        for name, table in tables.items():
-            chunks = [table[i:i + CHUNK].tobytes() for i in range(0, len(table), CHUNK)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(chunks)), pa.array(range(len(chunks)), pa.int32()),
-                 pa.array(chunks, pa.binary())], names=["name", "chunk", "cells"])
-
-
-def _merge(table: pa.Table) -> pa.Table:
-    name = table["name"][0].as_py()
-    kind = _TABLES[name][1]
-    total = np.zeros(CHUNK, kind)
-    for cells in table["cells"]:
-        part = np.frombuffer(cells.as_py(), kind)
-        total = total + part if kind is np.int64 else total | part
-    return pa.table({"name": [name], "chunk": pa.array([table["chunk"][0].as_py()], pa.int32()),
-                     "cells": pa.array([total.tobytes()], pa.binary())})
-
-
-def _neighbours(bitmaps: np.ndarray) -> np.ndarray:
-    """About how many different neighbours set the bits (linear counting)."""
-    free = 64 - np.minimum(np.bitwise_count(bitmaps).astype(float), 63)
-    return 64 * np.log(64 / free)
+def _marks(keys: DataFrame, key: str) -> Broadcast:
+    """A bitmap of hashes. It passes every hash in ``keys``, and some others: more, the more keys there are."""
+    found = (keys.groupBy(F.expr(f"shiftright({key}, 6) & {MARKS - 1}L").alias("cell"))
+             .agg(F.expr(f"bit_or(shiftleft(1L, cast({key} & 63 as int)))").alias("bits")).toArrow())  # at most MARKS rows
+    bitmap = np.zeros(MARKS, np.uint64)
+    bitmap[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cells = bitmap[(hashes >> np.uint64(6)) & np.uint64(MARKS - 1)]
+    return (cells >> (hashes & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _positions(texts: DataFrame, marks: Broadcast | None = None) -> DataFrame:
+    """Every word of the texts with the two before it, or only those that end a marked pair.
+
+    ``previous`` and ``pair`` are null for the first word of a text, ``third`` is 0
+    where the text begins. ``new`` is 1 for the first of equal words of a text.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy()
+            for part in textbatch.slices(batch.column("text")):
+                words, owner, second, pairs = _expressions(part)
+                previous, third, pair = (np.zeros(len(words), np.uint64) for _ in range(3))
+                previous[second] = words[second - 1]
+                third[second] = previous[second - 1]
+                pair[second] = pairs
+                begins = np.ones(len(words), bool)
+                begins[second] = False
+                new = _first_in_text(words, owner).astype(np.int32)
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(toxic[part.first + owner], pa.int32()), pa.array(words.view(np.int64)),
+                     pa.array(previous.view(np.int64), mask=begins), pa.array(third.view(np.int64)),
+                     pa.array(pair.view(np.int64), mask=begins), pa.array(new)],
+                    names=["toxic", "word", "previous", "third", "pair", "new"])
+                yield rows if marks is None else rows.filter(pa.array(_marked(marks.value, pair) & ~begins))
+
+    return texts.select("text", "toxic").mapInArrow(
+        run, "toxic int, word bigint, previous bigint, third bigint, pair bigint, new int")
 
 
 @dataclass
 class ToxicityModel:
-    words: np.ndarray          # class by word: probability without context
-    pairs: np.ndarray          # class by pair: count kept after the discount
-    contexts: np.ndarray       # class by word: expected count as a context
+    gains: DataFrame           # expression, gain: what a word or pair adds to the usual gain of a word
+    marks: Broadcast           # bitmap of these expressions
+    usual: float               # toxic less ordinary log-likelihood of a word that both classes use alike
     slope: float = 1.0
     shift: float = 0.0
 
-    def ratio(self, texts: textbatch.Texts) -> np.ndarray:
-        """Toxic less ordinary log-likelihood per word; 0 for texts without words."""
-        words, owner, second, pairs = _expressions(texts)
-        at = (words % np.uint64(WORDS)).astype(np.int64)
-        pair_at, previous = (pairs % np.uint64(PAIRS)).astype(np.int64), at[second - 1]
-        chance = self.words[:, at].astype(float)
-        chance[:, second] += self.pairs[:, pair_at] / self.contexts[:, previous]
-        gain = np.log(chance[1]) - np.log(chance[0])
-        return (np.bincount(owner, weights=gain, minlength=len(texts))
-                / np.maximum(np.bincount(owner, minlength=len(texts)), 1))
 
-    def probability(self, texts: textbatch.Texts) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.ratio(texts) + self.shift, -40, 40)))
+def _kept(count: Column, expected: Column) -> Column:
+    return F.greatest(count - EXCESS * expected - SPREAD * F.sqrt(expected + 1), F.lit(0.0))
 
 
-def _kept(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return np.maximum(counts - EXCESS * expected - SPREAD * np.sqrt(expected + 1), 0)
+def _least_kept(share: float) -> float:
+    """A class with this share of all words keeps nothing of a pair that it counts less often.
 
+    At least what the class itself counts is counted in all, so the expected
+    count is never below ``share`` times the own one.
+    """
+    rest = 1 - EXCESS * share
+    if rest <= 0:
+        return math.inf
+    spread = SPREAD ** 2
+    return (spread * share + math.sqrt((spread * share) ** 2 + 4 * spread * rest ** 2)) / (2 * rest ** 2)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Per word: in how many texts of each class it occurs, and after how many different words."""
+    side = [F.sum(F.when(F.col("toxic") == s, F.col("new")).otherwise(0)).alias(f"n_{s}") for s in (0, 1)]
+    return (_positions(texts).groupBy("word", "previous").agg(*side)
+            .groupBy("word").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"), F.count("previous").alias("before")))
+
+
+def _pair_counts(texts: DataFrame, shares: list[float]) -> DataFrame:
+    """Per pair: after how many different words it occurs in each class, and in all.
 
-def build_model(tables: dict[str, np.ndarray]) -> ToxicityModel:
-    """Discounted probabilities from summed tables.
+    Pairs of which no class can keep anything are left out.
+    """
+    least = [_least_kept(share) for share in shares]
+    able = [s for s in (0, 1) if least[s] < math.inf]
+    enough = F.lit(False)
+    for s in able:
+        enough |= F.sum((F.col("toxic") == s).cast("int")) >= 0.999 * least[s]
+    counted = _positions(texts.filter(F.col("toxic").isin(able))).filter("pair is not null").groupBy("pair")
+    marks = _marks(counted.agg(enough.alias("enough")).filter("enough"), "pair")
+    side = [F.max((F.col("toxic") == s).cast("int")).alias(f"n_{s}") for s in (0, 1)]
+    pair = ["pair", "previous", "word"]
+    return (_positions(texts, marks).groupBy(*pair, "third").agg(*side)
+            .groupBy(*pair).agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"), F.count("*").alias("n")))
+
+
+def build_model(texts: DataFrame) -> ToxicityModel:
+    """Discounted probabilities from the counts of labelled texts (text, toxic).
 
     The weight of the shorter model after a word is the same for both classes,
     so it cancels in the ratio and is left out.
     """
-    before = _neighbours(tables["before"]) + 0.5
-    together = (tables["words_0"] + tables["words_1"]).astype(float)
-    all_pairs = _neighbours(tables["pairs_0"] | tables["pairs_1"])
-    total = max(together.sum(), 1.0)
-    known = np.maximum(together - DISCOUNT, 0)
-    shared = (known + (total - known.sum()) * before / before.sum()) / total
-    words, pairs, contexts = [], [], []
-    for side in (0, 1):
-        size = max(float(tables[f"words_{side}"].sum()), 1.0)
-        kept = _kept(tables[f"words_{side}"], size * shared)
-        words.append((kept + (size - kept.sum()) * shared) / size)
-        kept = _kept(_neighbours(tables[f"pairs_{side}"]), all_pairs * size / total)
-        pairs.append(np.where(all_pairs <= RELIABLE, kept, 0))
-        contexts.append(together * size / total + CONTEXT_TRUST)
-    return ToxicityModel(*(np.stack(x).astype(np.float32) for x in (words, pairs, contexts)))
+    counts = stage(_word_counts(texts), "word-counts")
+    different, *sizes, before = (x or 0 for x in counts.agg(
+        F.count("*"), F.sum("n_0"), F.sum("n_1"), F.sum(F.col("before") + 0.5)).first())
+    total, sizes = max(sum(sizes), 1), [max(size, 1) for size in sizes]
+    together = F.col("n_0") + F.col("n_1")
+    shared = (together - DISCOUNT + DISCOUNT * different * (F.col("before") + 0.5) / max(before, 0.5)) / total
+    words = counts.select("word", together.alias("together"), shared.alias("shared"), *(
+        _kept(F.col(f"n_{s}"), size * shared).alias(f"kept_{s}") for s, size in enumerate(sizes)))
+    kept = [x or 0.0 for x in words.agg(F.sum("kept_0"), F.sum("kept_1")).first()]
+    left = [(size - k) / size for size, k in zip(sizes, kept, strict=True)]
+    usual = math.log(left[1]) - math.log(left[0])
+    words = words.select("*", *(
+        (F.col(f"kept_{s}") / size + left[s] * F.col("shared")).alias(f"chance_{s}") for s, size in enumerate(sizes)))
+    gain = F.log("chance_1") - F.log("chance_0")
+    pairs = (_pair_counts(texts, [size / total for size in sizes])
+             .select("pair", "previous", "word", *(
+                 _kept(F.col(f"n_{s}"), F.col("n") * size / total).alias(f"pair_{s}") for s, size in enumerate(sizes)))
+             .filter("pair_0 > 0 or pair_1 > 0")
+             .join(words.select("word", "chance_0", "chance_1"), "word")
+             .join(words.select(F.col("word").alias("previous"), "together"), "previous"))
+    after = [F.log(F.col(f"chance_{s}") + F.col(f"pair_{s}") / (F.col("together") * size / total + CONTEXT_TRUST))
+             for s, size in enumerate(sizes)]
+    gains = stage(words.filter("kept_0 > 0 or kept_1 > 0").select(F.col("word").alias("expression"), (gain - usual).alias("gain"))
+                  .unionByName(pairs.select(F.col("pair").alias("expression"), (after[1] - after[0] - gain).alias("gain"))),
+                  "gains")
+    return ToxicityModel(gains, _marks(gains, "expression"), usual)
 
 
 def calibrate(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -201,41 +226,50 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
              .agg(F.max("toxic").cast("int").alias("toxic")).withColumn("fold", fold()))
     counted = known.filter(~F.col("fold").isin(HELD_OUT, CALIBRATION)).select("doc_id", "toxic")
     texts = thin_out(docs.select("doc_id", "text"), counted, "doc_id").join(counted, "doc_id")
-    found = (texts.select("text", "toxic").mapInArrow(_count, "name string, chunk int, cells binary")
-             .groupBy("name", "chunk").applyInArrow(_merge, "name string, chunk int, cells binary")
-             .toArrow())  # the fixed-size tables
-    tables = {name: np.zeros(size, kind) for name, (size, kind) in _TABLES.items()}
-    for name, chunk, cells in zip(*(found[c].to_pylist() for c in ("name", "chunk", "cells")), strict=True):
-        tables[name][chunk * CHUNK:(chunk + 1) * CHUNK] = np.frombuffer(cells, _TABLES[name][1])
-    model = build_model(tables)
+    model = build_model(stage(texts.select("text", "toxic"), "labelled-texts"))
     sample = (known.filter(F.col("fold") == CALIBRATION).select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCS))
-    rated = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    scored = rated.mapInArrow(_scorer(model, ["toxic"], "ratio"), "toxic int, score double").toArrow()
-    model.slope, model.shift = calibrate(scored["score"].to_numpy(), scored["toxic"].to_numpy())
+    rated = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    scored = rate_texts(rated, model, "toxic").toArrow()
+    model.slope, model.shift = calibrate(scored["ratio"].to_numpy(), scored["toxic"].to_numpy())
     return model
 
 
-def _scorer(model: ToxicityModel, keep: list[str], measure: str):
+def rate_texts(texts: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
+    """Column ``keep`` and ratio of every row: toxic less ordinary log-likelihood per word; 0 without words."""
+    marks = model.marks
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = np.zeros(batch.num_rows)
-            for texts in textbatch.slices(batch.column("text")):
-                score[texts.first:texts.first + len(texts)] = getattr(model, measure)(texts)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(score)], names=[*keep, "score"])
-    return run
+            for part in textbatch.slices(batch.column("text")):
+                rows = batch.slice(part.first, len(part))
+                words, owner, second, pairs = _expressions(part)
+                found, of = np.concatenate((words, pairs)), np.concatenate((owner, owner[second]))
+                some = _marked(marks.value, found)
+                # Each text has a row of its own that counts nothing, so none is lost.
+                own = textbatch.mix(rows.column("row").to_numpy().astype(np.uint64))
+                of = np.concatenate((np.arange(len(part)), of[some]))
+                counts = np.arange(len(of)) >= len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(keep).take(pa.array(of)), rows.column("row").take(pa.array(of)),
+                     pa.array(np.bincount(owner, minlength=len(part))[of]),
+                     pa.array(np.concatenate((own, found[some])).view(np.int64)), pa.array(counts)],
+                    names=[keep, "row", "n_words", "expression", "counts"])
+
+    kind = texts.schema[keep].dataType.simpleString()
+    found = texts.select(keep, "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        run, f"{keep} {kind}, row bigint, n_words bigint, expression bigint, counts boolean")
+    gain = F.coalesce(F.sum(F.when(F.col("counts"), F.col("gain"))), F.lit(0.0))
+    return (found.join(model.gains, "expression", "left").groupBy("row", keep, "n_words").agg(gain.alias("gain"))
+            .select(keep, F.when(F.col("n_words") > 0, model.usual + F.col("gain") / F.col("n_words"))
+                    .otherwise(0.0).alias("ratio")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score and predicted (1 from 0.5 on) of every row; null texts score as empty ones."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # WORDS and PAIRS cells
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _scorer(shared.value, ["doc_id"], "probability")(batches)
-
-    scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    power = F.greatest(F.least(model.slope * F.col("ratio") + model.shift, F.lit(40.0)), F.lit(-40.0))
+    # Rounded, as gains are added in any order.
+    scored = rate_texts(docs, model, "doc_id").select("doc_id", F.round(1 / (1 + F.exp(-power)), 9).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
