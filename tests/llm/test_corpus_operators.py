@@ -98,6 +98,19 @@ def test_set_join_finds_every_link(docs, rows, rule):
     assert got == {i: (len(sets[i]), root(i), links[i]) for i in sets}
 
 
+@pytest.mark.parametrize("rule", [set_join.Likeness(), set_join.Likeness(5, 80)])
+def test_pairs_of_mostly_widespread_shingles_are_found(spark, monkeypatch, rule):
+    marks = np.random.default_rng(3).random(set_join.MARKS) < 0.75
+    monkeypatch.setattr(set_join, "widespread", lambda docs, rule: marks)
+    texts = []
+    for i in range(300):
+        text = [f"w{i}x{j}" for j in range(100 + rule.words - 1)]
+        texts += [" ".join(text), " ".join(text[:rule.percent - 100])]
+    pairs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.component_id, r.n_links) for r in set_join.join_similar(pairs, rule).collect()}
+    assert got == {i: (i - i % 2, 1) for i in range(len(texts))}
+
+
 def test_large_families_meet_in_chunks(docs, monkeypatch):
     whole = {tuple(r) for r in set_join.join_similar(docs).collect()}
     monkeypatch.setattr(set_join, "CELL_TOKENS", 600)

@@ -88,8 +88,9 @@ def _part_hashes(found: np.ndarray, of: np.ndarray, sizes: np.ndarray, classes:
     """Hashes of the parts of the chosen texts, dealt as their size class asks, and their texts.
 
     An empty part says nothing. A text with more empty parts than there are
-    spare ones gives single tokens instead: its smallest, enough of them that two
-    alike texts have one in common.
+    spare ones gives single tokens too: its smallest, enough of them that two
+    such texts have one in common if they are alike. With any other text that is
+    like it, it shares a part: more parts are unchanged than the other has empty.
     """
     differ = rule.differences(ends[classes])
     spare = np.where(differ > 0, differ // 5 + 2, 0)
@@ -104,7 +105,6 @@ def _part_hashes(found: np.ndarray, of: np.ndarray, sizes: np.ndarray, classes:
     salt = textbatch.mix((classes[text] * 1_000_003 + np.arange(base[-1]) - base[text]).astype(np.uint64))
     hashes = textbatch.mix(_sums(token[rare], at[rare], base[-1]) ^ salt)
     bare = chosen & (np.bincount(text[~full], minlength=len(sizes)) > spare)
-    full &= ~bare[text]
     extra, extra_of = [hashes[full]], [text[full]]
     for t in np.flatnonzero(bare):
         tokens = np.sort(token[slice(*np.searchsorted(owner, [t, t + 1]))])
