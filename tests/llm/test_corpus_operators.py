@@ -226,6 +226,17 @@ def test_url_rules_and_aliases(spark):
                    9: (None, "allow"), 10: ("com/fr/", "allow")}
 
 
+def test_relative_quoted_and_redirected_aliases(spark):
+    link, refresh = '<link rel="canonical" href="%s">', """<meta http-equiv="refresh" content="0; url='%s'">"""
+    pages = spark.createDataFrame([
+        (1, "http://b.com/de/1", link % "/p/1"), (2, "http://b.com/p/1", ""), (3, "http://a.test/", link % "//b.com/de/1"),
+        (4, "http://c.test/x/y", refresh % "http://b.com/de/1"), (5, "http://d.test/", ""), (6, "http://e.test/", None),
+        (7, "http://f.test/", link % "http://[bad")], "page_id long, url string, html string")
+    redirects = spark.createDataFrame([("http://d.test/", "http://b.com/de/1"), (None, "/x")], "url string, target string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, redirects=redirects).collect()}
+    assert got == {**dict.fromkeys(range(1, 6), "block"), 6: "allow", 7: "allow"}
+
+
 def test_components_of_paths_and_hubs(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b")

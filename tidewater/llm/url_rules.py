@@ -9,9 +9,11 @@ canonical form are one component, and an explicit allow in it outweighs a block.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.staging import stage
@@ -36,7 +38,7 @@ RULES = (
 _TRACKING = r"(?i)(^|&)(utm_[a-z]*|ref|fbclid|gclid)=[^&]*"
 _CANONICAL = r"""(?is)<link\b[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']([^"'>]+)"""
 _CANONICAL_LATE = r"""(?is)<link\b[^>]*\bhref=["']([^"'>]+)["'][^>]*\brel=["']?canonical"""
-_REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*\burl=([^"'>]+)"""
+_REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*\burl\s*=\s*["']?([^"'>]+)"""
 
 
 def lower_ascii(text: Column) -> Column:
@@ -69,27 +71,47 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
     return found
 
 
+@F.udf(StringType())
+def resolved(url: str | None, target: str | None) -> str | None:
+    """The address that a page at ``url`` means by ``target``, which may be relative; null if malformed."""
+    try:
+        return urljoin(url or "", target or "")
+    except ValueError:
+        return None
+
+
+def redirect_links(redirects: DataFrame) -> DataFrame:
+    """Links (a, b) between canonical forms for redirects from ``url`` to ``target``."""
+    return (redirects.filter("url is not null and target is not null")
+            .select(canonical_form(F.col("url")).alias("a"),
+                    canonical_form(resolved("url", F.trim("target"))).alias("b"))
+            .filter("a is not null and b is not null"))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links (a, b) between canonical forms: where a page's markup names another address."""
     target = [F.regexp_extract("html", p, 1) for p in (_CANONICAL, _CANONICAL_LATE, _REFRESH)]
-    return (pages.filter(F.col("html").rlike("(?i)canonical|http-equiv"))
-            .select("form", F.explode(F.array(*target)).alias("target"))
-            .select(F.col("form").alias("a"), canonical_form(F.trim("target")).alias("b"))
-            .filter("a is not null and b is not null"))
+    named = (pages.filter(F.col("html").rlike("(?i)canonical|http-equiv"))
+            .select("url", F.explode(F.array(*target)).alias("target")).filter("trim(target) != ''"))
+    return redirect_links(named)
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, redirects: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict of every page.
 
     ``rule`` is null where none fits. Pages without aliases that a rule names are
     allowed, and so are null or malformed addresses. Repeated rows all return.
+    ``redirects`` has the HTTP redirects met (url, target).
     """
     host, path = host_and_path(F.col("url"))
-    judged = (pages.select("page_id", "html", host.alias("host"), path.alias("path"),
+    judged = (pages.select("page_id", host.alias("host"), path.alias("path"),
                            canonical_form(F.col("url")).alias("form"))
               .withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)))
-    component = connected_components(alias_links(judged), "a", "b")
-    slim = stage(judged.drop("html"), "urls")
+    links = alias_links(pages)
+    if redirects is not None:
+        links = links.unionByName(redirect_links(redirects))
+    component = connected_components(links, "a", "b")
+    slim = stage(judged, "urls")
     # One row per address first, so a much-copied address joins as one.
     named = (slim.filter("form is not null and found is not null").groupBy("form")
              .agg(F.min("found.verdict").alias("verdict")))
