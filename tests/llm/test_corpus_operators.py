@@ -117,6 +117,13 @@ def test_large_families_meet_in_chunks(docs, monkeypatch):
     assert {tuple(r) for r in set_join.join_similar(docs).collect()} == whole
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h"), (None, "x"), (None, "x"), (3, "i j")]
+    kept = set_join.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, "x"), (0, "x"), (1, "a b c d e f"), (3, "g h"), (3, "i j")]
+
+
 def test_repeats_are_removed_exactly(docs, rows):
     seen, wanted = set(), {}
     for i, text in rows:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,30 +81,45 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 150,
+@dataclass(frozen=True)
+class CountedTexts:
+    """Features of some texts: each bucket once per text, and how often it occurs there."""
+
+    keys: np.ndarray
+    times: np.ndarray
+    owner: np.ndarray
+
+
+def count_features(texts: textbatch.Texts) -> CountedTexts:
+    """The features of ``texts``, in text order."""
+    keys, owner = text_features(texts)
+    both, times = np.unique(owner.astype(np.int64) * BUCKETS + keys, return_counts=True)
+    return CountedTexts((both % BUCKETS).astype(np.int32), times.astype(np.int32), (both // BUCKETS).astype(np.int32))
+
+
+def fit_grades(counted: CountedTexts, grades: np.ndarray, steps: int = 150,
                rate: float = 0.3, decay: float = 1e-6) -> GradeModel:
     """Fit weights and ordered thresholds by Adam on the ordinal likelihood.
 
-    ``rows`` holds each text's feature buckets. Thresholds are kept in order by
-    learning the first and the logarithms of the gaps. Without rows, or with a
-    single grade, the model says nothing beyond the share of each grade.
+    Thresholds are kept in order by learning the first and the logarithms of
+    the gaps. Without texts, or with a single grade, the model says nothing
+    beyond the share of each grade.
     """
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    keys = np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.int64)
-    share = SCALE / np.maximum(np.bincount(owner, minlength=len(rows)), 1)
-    each = share[owner]
-    n, cuts = max(len(rows), 1), GRADES - 1
+    keys, owner, n_texts = counted.keys, counted.owner, len(grades)
+    share = SCALE / np.maximum(np.bincount(owner, weights=counted.times, minlength=n_texts), 1)
+    each = share[owner] * counted.times
+    n, cuts = max(n_texts, 1), GRADES - 1
     reach = np.array([((grades >= j).sum() + 0.5) / (n + 1) for j in range(1, GRADES)])
     start = -np.log(reach / (1 - reach))
     theta = np.concatenate(([start[0]], np.log(np.maximum(np.diff(start), 1e-2))))
     params = np.concatenate((np.zeros(BUCKETS), theta))
-    if not len(rows) or len(np.unique(grades)) < 2:
+    if not n_texts or len(np.unique(grades)) < 2:
         steps = 0
     m, v = np.zeros_like(params), np.zeros_like(params)
     for t in range(1, steps + 1):
         w, theta = params[:BUCKETS], params[BUCKETS:]
         cut = np.concatenate(([theta[0]], theta[0] + np.cumsum(np.exp(theta[1:]))))
-        x = np.bincount(owner, weights=w[keys], minlength=len(rows)) * share
+        x = np.bincount(owner, weights=w[keys] * each, minlength=n_texts)
         edge = np.column_stack((np.full(len(x), 1.0), _sigmoid(x[:, None] - cut), np.zeros(len(x))))
         i = np.arange(len(x))
         above, below = edge[i, grades], edge[i, grades + 1]
@@ -138,25 +154,31 @@ def rated_grades(labels: DataFrame) -> DataFrame:
 
 
 def train_grades(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> GradeModel:
-    """Fit the model on at most ``sample_docs`` rated documents, chosen by hashed id."""
+    """Fit the model on at most ``sample_docs`` rated documents, chosen by hashed id.
+
+    A text sends at most BUCKETS counted features, however long it is.
+    """
     sample = rated_grades(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in textbatch.slices(batch.column("text")):
-                keys, owner = text_features(texts)
-                order = np.argsort(owner, kind="stable")
-                at = np.searchsorted(owner[order], np.arange(len(texts) + 1))
-                rows = [keys[order[a:b]].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
+                found = count_features(texts)
+                at = pa.array(np.searchsorted(found.owner, np.arange(len(texts) + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("grade").slice(texts.first, len(texts)), pa.array(rows, pa.binary())],
-                    names=["grade", "keys"])
+                    [batch.column("grade").slice(texts.first, len(texts)),
+                     pa.ListArray.from_arrays(at, pa.array(found.keys)),
+                     pa.ListArray.from_arrays(at, pa.array(found.times))], names=["grade", "keys", "times"])
 
     # At most sample_docs rows of two numbers, so the broadcast is small.
     rated = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    found = rated.select("grade", "text").mapInArrow(run, "grade int, keys binary").toArrow()
-    rows = [np.frombuffer(k.as_py(), np.int32) for k in found["keys"]]
-    return fit_grades(rows, found["grade"].to_numpy().astype(np.int64))
+    found = rated.select("grade", "text").mapInArrow(run, "grade int, keys array<int>, times array<int>").toArrow()
+    sizes = pc.list_value_length(found["keys"]).to_numpy()
+    counted = CountedTexts(*(pc.list_flatten(found[c]).to_numpy() for c in ("keys", "times")),
+                           np.repeat(np.arange(len(sizes)), sizes))
+    grades = found["grade"].to_numpy().astype(np.int64)
+    del found  # the fit needs the room
+    return fit_grades(counted, grades)
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, keep: list[str], wanted_grade: int = 1,

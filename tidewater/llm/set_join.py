@@ -133,33 +133,59 @@ def widespread(docs: DataFrame, rule: Likeness) -> np.ndarray:
     return count >= WIDESPREAD
 
 
-def _describe(rule: Likeness, marks: Broadcast):
-    """doc_id, n_shingles, a hash of the set in two numbers, and its part hashes."""
+def _describe(rule: Likeness):
+    """doc_id, n_shingles and a hash of the set in two numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = marks.value
         for batch in batches:
             for texts in textbatch.slices(batch.column("text")):
                 found, of = distinct_shingles(texts, rule)
                 n = len(texts)
-                sizes = np.bincount(of, minlength=n)
+                one, two = _sums(textbatch.mix(found), of, n), _sums(textbatch.mix(found + np.uint64(7)), of, n)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(texts.first, n), pa.array(np.bincount(of, minlength=n), pa.int64()),
+                     pa.array(one.view(np.int64)), pa.array(two.view(np.int64))],
+                    names=["doc_id", "n_shingles", "set_a", "set_b"])
+    return run
+
+
+def _deal(rule: Likeness, marks: Broadcast):
+    """Rows (part, doc_id): documents that share a part may be alike.
+
+    Documents of one slice that share parts are linked here, to the smallest of
+    them, so a part sends one row a slice however many documents have it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = marks.value
+        for batch in batches:
+            for texts in textbatch.slices(batch.column("text")):
+                found, of = distinct_shingles(texts, rule)
+                sizes = np.bincount(of, minlength=len(texts))
                 ends = _size_classes(rule, int(sizes.max(initial=1)))
                 own = np.searchsorted(ends, sizes)
                 partner = np.searchsorted(ends, sizes * 100 // rule.percent)
                 some = sizes > 0
                 pairs = [_part_hashes(found, of, sizes, own, some, ends, rule, marked),
                          _part_hashes(found, of, sizes, partner, some & (partner > own), ends, rule, marked)]
-                hashes, text = (np.concatenate(x) for x in zip(*pairs, strict=True))
-                order = np.argsort(text, kind="stable")
-                at = np.searchsorted(text[order], np.arange(n + 1)).astype(np.int32)
-                one, two = _sums(textbatch.mix(found), of, n), _sums(textbatch.mix(found + np.uint64(7)), of, n)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(texts.first, n), pa.array(sizes, pa.int64()),
-                     pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(at), pa.array(hashes[order].view(np.int64)))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "parts"])
+                parts, text = (np.concatenate(x) for x in zip(*pairs, strict=True))
+                doc = batch.column("doc_id").slice(texts.first, len(texts)).to_numpy()[text]
+                parts, doc = _link_within(parts, doc)
+                yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(doc)],
+                                                 names=["part", "doc_id"])
     return run
 
 
+def _link_within(parts: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each part once, with its smallest document; the others get a part of their own with that one."""
+    order = np.lexsort((doc, parts))
+    parts, doc = parts[order], doc[order]
+    first = np.concatenate((np.ones(min(len(parts), 1), bool), parts[1:] != parts[:-1]))
+    root = doc[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    apart = ~first & (doc != root)
+    links = np.unique(np.column_stack((doc[apart], root[apart])), axis=0)
+    between = textbatch.mix(links[:, 0].astype(np.uint64) ^ textbatch.mix(links[:, 1].astype(np.uint64) + np.uint64(1)))
+    return np.concatenate((parts[first], between, between)), np.concatenate((doc[first], links[:, 0], links[:, 1]))
+
+
 def _tokens(rule: Likeness):
     """The sorted shingle hashes of each text as bytes, with the columns that place it."""
     keep = ["family", "chunks", "doc_id", "copies"]
@@ -285,21 +311,20 @@ def join_similar(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     """
     marks = docs.sparkSession.sparkContext.broadcast(widespread(docs, rule))  # MARKS bytes
     sized = stage(docs.select("doc_id", "text").mapInArrow(
-        _describe(rule, marks), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, parts array<bigint>"),
-        "shingle-sets")
+        _describe(rule), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"), "shingle-sets")
     same = ["set_a", "set_b", "n_shingles"]
-    sets = (sized.filter("n_shingles > 0 and doc_id is not null").groupBy(*same)
-            .agg(F.min(F.struct("doc_id", "parts")).alias("one"), F.count("*").alias("copies")))
-    parts = sets.select(F.col("one.doc_id").alias("doc_id"), F.explode("one.parts").alias("part"))
+    first = stage(sized.filter("n_shingles > 0 and doc_id is not null").groupBy(*same)
+                  .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    # Equal sets have equal parts, so it does no harm if some copies pass.
+    parts = (thin_out(texts, first.select(F.col("first").alias("doc_id")), "doc_id")
+             .mapInArrow(_deal(rule, marks), "part bigint, doc_id bigint"))
     shared = (parts.withColumn("hub", F.min("doc_id").over(Window.partitionBy("part")))
               .filter("hub != doc_id").select("doc_id", "hub"))
     families = connected_components(shared, "doc_id", "hub")
-    first = stage(sized.filter("n_shingles > 0 and doc_id is not null").groupBy(*same)
-                  .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-sets")
     members = stage(families.join(first, families["node"] == first["first"])
                     .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles", "copies"),
                     "families")
-    texts = docs.select("doc_id", "text").filter("doc_id is not null")
     tokens = (thin_out(texts, members, "doc_id").join(_place(members), "doc_id")
               .mapInArrow(_tokens(rule), "family bigint, chunks int, doc_id bigint, copies bigint, tokens binary"))
     weight = members.agg(F.sum(F.col("n_shingles") + SET_COST)).first()[0] or 0
@@ -311,7 +336,7 @@ def join_similar(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
               .join(component, F.col("first") == component["node"], "left")
               .select(*same, F.coalesce("component", "first").alias("component_id"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return sized.drop("parts").join(judged, same, "left").select(
+    return sized.join(judged, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
@@ -322,7 +347,17 @@ def join_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: 5-word shingles, 80% the same."""
+    """One document of each group of near copies: 5-word shingles, 80% the same.
+
+    Of repeated rows, equal in doc_id and text, one stays. Where different texts
+    share a doc_id, they stay if one of them does. Rows without a doc_id stay.
+    """
     joined = join_similar(docs, Likeness(words=5, percent=80))
-    kept = joined.filter("component_id = doc_id or doc_id is null").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = stage(joined.filter("component_id = doc_id or doc_id is null").groupBy(F.col("doc_id").alias("kept_id"))
+                 .agg((F.col("kept_id").isNotNull() & (F.count("*") > 1)).alias("repeated")), "kept")
+    same = F.col("doc_id").eqNullSafe(kept["kept_id"])
+    repeated = kept.filter("repeated")
+    if repeated.isEmpty():
+        return docs.join(kept, same, "left_semi")
+    return docs.join(kept.filter("not repeated"), same, "left_semi").unionByName(
+        docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
