@@ -4,8 +4,8 @@ Candidates come first. Equal shingle sets are one set. Two sets that are alike
 enough differ in at most D shingles, so when each is dealt by hash into more than
 D parts, the parts beyond D are the same in both. Shingles of widespread passages
 are left out of the parts: that can't add a difference, and documents that merely
-quote the same passage then share no part. Sets that share a part, directly or
-through others, form a family; no link ever leaves a family.
+quote the same passage then share few parts. Sets that share enough parts, directly
+or through others, form a family; no link ever leaves a family.
 
 Then each family is searched. Its sets are ordered so that similar ones are
 neighbours and cut into groups, and every group keeps the union of its tokens.
@@ -84,8 +84,10 @@ def _sums(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 
 
 def _part_hashes(found: np.ndarray, of: np.ndarray, sizes: np.ndarray, classes: np.ndarray, chosen: np.ndarray,
-                 ends: np.ndarray, rule: Likeness, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of the chosen texts, dealt as their size class asks, and their texts.
+                 ends: np.ndarray, rule: Likeness, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the parts of the chosen texts, dealt as their size class asks, their texts, and each text's need.
+
+    The need is how many of these hashes a text has in common with any that is like it, at least.
 
     An empty part says nothing. A text with more empty parts than there are
     spare ones gives single tokens too: its smallest, enough of them that two
@@ -104,14 +106,15 @@ def _part_hashes(found: np.ndarray, of: np.ndarray, sizes: np.ndarray, classes:
     text = np.repeat(np.arange(len(sizes)), parts)
     salt = textbatch.mix((classes[text] * 1_000_003 + np.arange(base[-1]) - base[text]).astype(np.uint64))
     hashes = textbatch.mix(_sums(token[rare], at[rare], base[-1]) ^ salt)
-    bare = chosen & (np.bincount(text[~full], minlength=len(sizes)) > spare)
+    empty = np.bincount(text[~full], minlength=len(sizes))
+    bare = chosen & (empty > spare)
     extra, extra_of = [hashes[full]], [text[full]]
     for t in np.flatnonzero(bare):
         tokens = np.sort(token[slice(*np.searchsorted(owner, [t, t + 1]))])
         need = len(tokens) - -(-rule.percent * len(tokens) // 100) + 1
         extra.append(tokens[:need])
         extra_of.append(np.full(need, t))
-    return np.concatenate(extra), np.concatenate(extra_of)
+    return np.concatenate(extra), np.concatenate(extra_of), np.maximum(spare + 1 - empty, 1)
 
 
 def widespread(docs: DataFrame, rule: Likeness) -> np.ndarray:
@@ -149,11 +152,7 @@ def _describe(rule: Likeness):
 
 
 def _deal(rule: Likeness, marks: Broadcast):
-    """Rows (part, doc_id): documents that share a part may be alike.
-
-    Documents of one slice that share parts are linked here, to the smallest of
-    them, so a part sends one row a slice however many documents have it.
-    """
+    """Rows (part, doc_id, dealt, need): documents that share a part may be alike; ``dealt`` is the size class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = marks.value
         for batch in batches:
@@ -163,27 +162,27 @@ def _deal(rule: Likeness, marks: Broadcast):
                 ends = _size_classes(rule, int(sizes.max(initial=1)))
                 own = np.searchsorted(ends, sizes)
                 partner = np.searchsorted(ends, sizes * 100 // rule.percent)
-                some = sizes > 0
-                pairs = [_part_hashes(found, of, sizes, own, some, ends, rule, marked),
-                         _part_hashes(found, of, sizes, partner, some & (partner > own), ends, rule, marked)]
-                parts, text = (np.concatenate(x) for x in zip(*pairs, strict=True))
-                doc = batch.column("doc_id").slice(texts.first, len(texts)).to_numpy()[text]
-                parts, doc = _link_within(parts, doc)
-                yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(doc)],
-                                                 names=["part", "doc_id"])
+                doc = batch.column("doc_id").slice(texts.first, len(texts)).to_numpy()
+                for classes, chosen in ((own, sizes > 0), (partner, (sizes > 0) & (partner > own))):
+                    parts, text, need = _part_hashes(found, of, sizes, classes, chosen, ends, rule, marked)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(parts.view(np.int64)), pa.array(doc[text]), pa.array(classes[text].astype(np.int16)),
+                         pa.array(need[text].astype(np.int32))], names=["part", "doc_id", "dealt", "need"])
     return run
 
 
-def _link_within(parts: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each part once, with its smallest document; the others get a part of their own with that one."""
-    order = np.lexsort((doc, parts))
-    parts, doc = parts[order], doc[order]
-    first = np.concatenate((np.ones(min(len(parts), 1), bool), parts[1:] != parts[:-1]))
-    root = doc[np.flatnonzero(first)[np.cumsum(first) - 1]]
-    apart = ~first & (doc != root)
-    links = np.unique(np.column_stack((doc[apart], root[apart])), axis=0)
-    between = textbatch.mix(links[:, 0].astype(np.uint64) ^ textbatch.mix(links[:, 1].astype(np.uint64) + np.uint64(1)))
-    return np.concatenate((parts[first], between, between)), np.concatenate((doc[first], links[:, 0], links[:, 1]))
+def _likely_links(parts: DataFrame) -> DataFrame:
+    """Links (doc_id, hub) that connect all alike documents, but few that only quote the same passage.
+
+    The hub of a part is its smallest document. Two alike documents have at least
+    ``need`` parts in common. These have at most as many hubs as either document
+    has in all, so one hub holds at least an equal share of them for both: links
+    with fewer parts than such a share can go.
+    """
+    shared = parts.withColumn("hub", F.min("doc_id").over(Window.partitionBy("part"))).filter("hub != doc_id")
+    links = shared.groupBy("doc_id", "dealt", "need", "hub").agg(F.count("*").alias("common"))
+    hubs = F.count("*").over(Window.partitionBy("doc_id", "dealt", "need")) + 1  # it may be a hub itself
+    return links.withColumn("hubs", hubs).filter("common * hubs >= need").select("doc_id", "hub").distinct()
 
 
 def _tokens(rule: Likeness):
@@ -318,10 +317,8 @@ def join_similar(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     # Equal sets have equal parts, so it does no harm if some copies pass.
     parts = (thin_out(texts, first.select(F.col("first").alias("doc_id")), "doc_id")
-             .mapInArrow(_deal(rule, marks), "part bigint, doc_id bigint"))
-    shared = (parts.withColumn("hub", F.min("doc_id").over(Window.partitionBy("part")))
-              .filter("hub != doc_id").select("doc_id", "hub"))
-    families = connected_components(shared, "doc_id", "hub")
+             .mapInArrow(_deal(rule, marks), "part bigint, doc_id bigint, dealt smallint, need int"))
+    families = connected_components(_likely_links(parts), "doc_id", "hub")
     members = stage(families.join(first, families["node"] == first["first"])
                     .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles", "copies"),
                     "families")
