@@ -1,4 +1,4 @@
-"""Tables whose parts are replaced whole, row history, and the repaired text edges."""
+"""Tables whose parts are replaced whole, row history, exports with carriage returns, hot sync keys."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.jobs import backup as backup_jobs
-from tidewater.operators import backup, history_load, row_history, sync, versions
+from tidewater.operators import backup, compaction, history_load, row_history, sync
 from tidewater.session import new_work_dir
-from tidewater.sources.tables import ParquetTables
+from tidewater.sources.tables import CatalogTables
 
 DAY = dt.date(2025, 11, 24)
 
@@ -22,7 +22,10 @@ def _rows(df):
 
 @pytest.fixture
 def store(spark):
-    return ParquetTables(spark, new_work_dir(spark, "versions"))
+    path = new_work_dir(spark, "replacing")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{path}'")
+    return CatalogTables(spark, name)
 
 
 @pytest.fixture
@@ -42,12 +45,23 @@ def test_empty_snapshot_empties_the_day(store, history):
     assert {r.id for r in history_load.read_history(store, "h").collect()} == {1, 3, 4}
 
 
+def test_any_reader_sees_the_last_load(spark, store, history):
+    for sku in "bac":  # the last load counts, whatever the clock says
+        history_load.load_stock_day(history.drop("id").filter(F.col("sku") == sku), store, "h", DAY)
+    seen = spark.sql(f"SELECT sku FROM {store.database}.h WHERE stock_day = '{DAY}'")
+    assert _rows(seen) == Counter([("c",)])
+    assert len(store.read("h").filter(F.col("stock_day") == str(DAY)).inputFiles()) == 1
+
+
 def test_stop_before_the_switch_keeps_the_old_day(store, history, monkeypatch):
-    def stop(*args, **kwargs):
+    write = store._write_beside
+
+    def stop_after_writing(*args):
+        write(*args)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr(store, "write_new", stop)
+        m.setattr(store, "_write_beside", stop_after_writing)
         with pytest.raises(KeyboardInterrupt):
             history_load.load_stock_day(history.drop("id").filter("sku = 'b'"), store, "h", DAY)
     assert _rows(history_load.read_history(store, "h")) == _rows(history)
@@ -69,26 +83,38 @@ def test_newest_batches_keep_copies_and_empty_versions(spark):
         [("s", "u", 1, "x"), ("s", "u", 1, "y"), ("s", "u", 2, "z"), ("s", "u", 2, "z"),
          ("t", "u", 1, "x"), ("t", "v", 3, "old"), ("t", "v", 4, None)],
         "store string, unit string, batch_id bigint, record string")
-    newest = versions.newest_batches(rows, ["store", "unit"], "batch_id")
+    newest = compaction.newest_batches(rows, ["store", "unit"], "batch_id")
     assert _rows(newest) == Counter({("s", "u", 2, "z"): 2, ("t", "u", 1, "x"): 1,
                                      ("t", "v", 4, None): 1})
-    assert _rows(versions.newest_batches(newest, ["store", "unit"], "batch_id")) == _rows(newest)
+    assert _rows(compaction.newest_batches(newest, ["store", "unit"], "batch_id")) == _rows(newest)
+
+
+def test_a_later_batch_replaces_a_compacted_one(spark, store):
+    schema = "unit string, batch_id bigint, record string"
+    store.write_new("v", spark.createDataFrame([("a", n, f"r{n}") for n in range(5)] + [("b", 1, "x")], schema))
+    assert compaction.compact(store, "v", ["unit"], "batch_id") == 2
+    assert _rows(store.read("v")) == Counter([("a", 4, "r4"), ("b", 1, "x")])
+    store.append("v", spark.createDataFrame([("b", 2, "y"), ("b", 2, "y")], schema))
+    assert _rows(compaction.newest_batches(store.read("v"), ["unit"], "batch_id")) == Counter(
+        {("a", 4, "r4"): 1, ("b", 2, "y"): 2})
+    compaction.compact(store, "v", ["unit"], "batch_id")
+    assert _rows(store.read("v")) == Counter({("a", 4, "r4"): 1, ("b", 2, "y"): 2})
 
 
 def test_row_history_closes_changed_and_deleted_rows(spark, store):
     schema = "id bigint, name string"
     old = spark.createDataFrame([(1, "same"), (2, "was"), (3, "gone"), (4, None)], schema)
     new = spark.createDataFrame([(1, "same"), (2, "is"), (4, None), (5, "new")], schema)
-    versions.create(store, "t", row_history.with_validity(old))
+    store.write_new("t", row_history.with_validity(old))
     first, later = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
     row_history.sync_keep_history(new, store, "t", ["id"], first)
-    got = _rows(versions.read_current(store, "t"))
+    got = _rows(store.read("t"))
     assert got == Counter([
         (1, "same", None, None, True), (4, None, None, None, True),
         (2, "was", None, first, False), (3, "gone", None, first, False),
         (2, "is", first, None, True), (5, "new", first, None, True)])
     row_history.sync_keep_history(new, store, "t", ["id"], later)
-    assert _rows(versions.read_current(store, "t")) == got
+    assert _rows(store.read("t")) == got
 
 
 def test_export_keeps_carriage_returns_and_writes_no_headerless_file(spark, tmp_path):

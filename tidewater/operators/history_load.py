@@ -1,8 +1,9 @@
 """Add stock snapshots to the history table, each day whole or not at all.
 
-Each stock day is a part of the history that is replaced as a whole (see
-``operators.versions``): readers see the day's old rows until the new ones
-are complete, and a snapshot without rows empties the day.
+The history is a catalog table partitioned by stock day. The new rows of a day
+are written to a folder of their own, which then becomes the partition's location
+in one step: readers see the day's old rows until the new ones are complete, and
+a snapshot without rows empties the day. Any reader of the table sees the result.
 
 Ids: every new row gets an id above the largest id the history held before
 the run, unique without a global sort. The rows are first stored, so their
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.joins import join_small
-from tidewater.operators import versions
 from tidewater.session import new_work_dir
-from tidewater.sources.tables import Tables
+from tidewater.sources.tables import CatalogTables
 
+DAY = "stock_day"
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
@@ -49,25 +50,24 @@ def with_new_ids(rows: DataFrame, first_id: int) -> DataFrame:
         *rows.columns)
 
 
-def create_history(rows: DataFrame, tables: Tables, history: str) -> int:
+def create_history(rows: DataFrame, tables: CatalogTables, history: str) -> int:
     """Store ``rows`` as a new history whose stock days can be replaced."""
-    return versions.create(tables, history, rows, F.to_date("stock_date").cast("string"))
+    return tables.write_new(history, rows.withColumn(DAY, F.to_date("stock_date").cast("string")), [DAY])
 
 
-def load_stock_day(snapshot: DataFrame, tables: Tables, history: str, day: dt.date) -> int:
+def load_stock_day(snapshot: DataFrame, tables: CatalogTables, history: str, day: dt.date) -> int:
     """Make ``snapshot`` all that ``history`` holds of ``day``; returns rows written."""
     max_id = tables.read(history).agg(F.max("id")).first()[0]
     rows = with_new_ids(snapshot, (max_id or 0) + 1)
-    return versions.replace_part(tables, history, rows, day.isoformat())
+    return tables.switch_partition(history, rows, DAY, day.isoformat())
 
 
-def load_missing_days(snapshot_of: Callable[[dt.date], DataFrame], tables: Tables, history: str,
+def load_missing_days(snapshot_of: Callable[[dt.date], DataFrame], tables: CatalogTables, history: str,
                       first: dt.date, last: dt.date) -> list[dt.date]:
     """Load each day from ``first`` to ``last`` of which the history has no row."""
-    day = F.to_date("stock_date")
-    found = (read_history(tables, history).select(day.alias("day")).distinct()
-             .filter(F.col("day").between(F.lit(first), F.lit(last))).collect())  # a row a day
-    present = {r.day for r in found}
+    found = (tables.read(history).filter(F.col(DAY).between(str(first), str(last)))
+             .select(DAY).distinct().collect())  # a row a day
+    present = {dt.date.fromisoformat(r[DAY]) for r in found}
     days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
     missing = [d for d in days if d not in present]
     for d in missing:
@@ -75,6 +75,6 @@ def load_missing_days(snapshot_of: Callable[[dt.date], DataFrame], tables: Table
     return missing
 
 
-def read_history(tables: Tables, history: str) -> DataFrame:
-    """The history's current rows."""
-    return versions.read_current(tables, history)
+def read_history(tables: CatalogTables, history: str) -> DataFrame:
+    """The history without its partition column."""
+    return tables.read(history).drop(DAY)

@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators import versions
-from tidewater.sources.tables import Tables
+from tidewater.sources.tables import CatalogTables
 
 
 def with_validity(rows: DataFrame) -> DataFrame:
@@ -51,8 +50,7 @@ def close_and_add(source: DataFrame, target: DataFrame, keys: Sequence[str],
     return after.unionByName(target.filter("not is_current"))
 
 
-def sync_keep_history(source: DataFrame, tables: Tables, target: str, keys: Sequence[str],
+def sync_keep_history(source: DataFrame, tables: CatalogTables, target: str, keys: Sequence[str],
                       as_of: dt.datetime) -> int:
-    """Bring a versioned ``target`` up to date, all or nothing; returns its row count."""
-    current = versions.read_current(tables, target)
-    return versions.replace_part(tables, target, close_and_add(source, current, keys, as_of))
+    """Bring ``target`` up to date, all or nothing; returns its row count."""
+    return tables.switch_table(target, close_and_add(source, tables.read(target), keys, as_of))

@@ -275,6 +275,47 @@ class CatalogTables(Tables):
         return observed_rows(obs)
 
 
+    def _write_beside(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """Store ``df`` in a new folder of the database, which no table names yet."""
+        home = self.spark.catalog.getDatabase(self.database).locationUri
+        path = f"{home.rstrip('/')}/{name.lower()}-{uuid.uuid4().hex}"
+        observed, obs = observed_count(df)
+        observed.write.options(**_ATOMIC_COMMIT).parquet(path)
+        return path, observed_rows(obs)
+
+    def switch_partition(self, name: str, df: DataFrame, column: str, value: str) -> int:
+        """Make ``df`` (possibly without rows) all that one partition holds; returns the row count.
+
+        The rows are written to a folder of their own. Then one step in the catalog
+        makes it the partition's location: readers see all old rows or all new ones,
+        and a stop before that step leaves the old. ``name`` is a parquet table
+        partitioned by the text column ``column``. Files of the old rows stay where
+        they are, for queries that still read them, until you remove them.
+        """
+        stored = self._require(name)
+        schema = StructType([f for f in self.schema(stored).fields if f.name.lower() != column.lower()])
+        path, rows = self._write_beside(stored, align_to_schema(df, schema))
+        part = f"PARTITION (`{column}` = {_sql_text(value)})"
+        table = self.qualified(stored)
+        known = not self.spark.sql(f"SHOW PARTITIONS {table} {part}").isEmpty()
+        self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION {_sql_text(path)}" if known else
+                       f"ALTER TABLE {table} ADD {part} LOCATION {_sql_text(path)}")
+        return rows
+
+    def switch_table(self, name: str, df: DataFrame) -> int:
+        """As ``switch_partition``, for a whole parquet table without partitions."""
+        stored = self._require(name)
+        path, rows = self._write_beside(stored, align_to_schema(df, self.schema(stored)))
+        self.spark.sql(f"ALTER TABLE {self.qualified(stored)} SET LOCATION {_sql_text(path)}")
+        return rows
+
+
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 class JdbcTables(Tables):
     """Tables of a JDBC database.
 
