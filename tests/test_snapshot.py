@@ -124,7 +124,7 @@ def test_skew_split_path_gives_the_same_rows(spark, sf01):
     args = (t.read("inbound_details"), t.read("sku_master"), t.read("sku_warehouse"),
             t.read("pack_details"), warehouse.SNAPSHOT)
     plain = snapshot.stock_snapshot(*args)
-    split = snapshot.stock_snapshot(*args, broadcast_rows=50)
+    split = snapshot.stock_snapshot(*args, broadcast_bytes=2_000)
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "Union" in plan
     assert bag(split.collect()) == bag(plain.collect())
@@ -134,6 +134,6 @@ def test_skew_aware_join_keeps_null_keys(spark):
     from tidewater.functions.joins import skew_aware_join
     big = spark.createDataFrame([("a", 1)] * 20 + [("b", 2), (None, 3)], "k string, v int")
     small = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30)], "k string, w int")
-    out = skew_aware_join(big, small, ["k"], "left", hot_column="k", hot_share=0.5, max_rows=1)
+    out = skew_aware_join(big, small, ["k"], "left", hot_column="k", hot_share=0.5, max_bytes=1)
     assert sorted((r.k or "", r.v, r.w or 0) for r in out.collect()) == sorted(
         [("a", 1, 10)] * 20 + [("b", 2, 20), ("", 3, 0)])

@@ -6,10 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tidewater.session import store_measured
 
 # Largest side, in rows, that a join ships to every executor. Callers joining
 # wide rows (arrays, long text) pass a smaller bound.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# The same in bytes, where a side is stored and measured first.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -36,6 +41,12 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
     return big.join(small, cond, how)
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes in memory: text by length, other values 8 each."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return sum((F.coalesce(F.octet_length(f"`{t}`"), F.lit(0)) for t in texts), F.lit(8 * len(df.columns) + 8))
+
+
 def hot_values(df: DataFrame, column: str, share: float) -> list:
     """Values of ``column`` holding at least ``share`` of the rows of ``df``.
 
@@ -51,17 +62,19 @@ def hot_values(df: DataFrame, column: str, share: float) -> list:
 
 def skew_aware_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", *,
                     hot_column: str, hot_share: float = 0.02,
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Join ``big`` to ``small`` where ``big`` may have a few very hot keys.
 
-    When ``small`` fits a broadcast, this is a broadcast join. Otherwise the
-    rows of ``big`` whose ``hot_column`` value holds at least ``hot_share``
-    of its rows join a broadcast of the matching rows of ``small`` (when
-    those fit, checked), and the remaining rows take a shuffle join, so no
-    shuffle partition receives a hot key. The union is the same bag of rows
-    as the plain join.
+    ``small`` is computed once, stored and measured. Up to ``max_bytes`` this is
+    a broadcast join. Otherwise the rows of ``big`` whose ``hot_column`` value
+    holds at least ``hot_share`` of its rows join a broadcast of the matching
+    rows of ``small`` (when those fit, measured), and the remaining rows take a
+    shuffle join, so no shuffle partition receives a hot key. The union is the
+    same bag of rows as the plain join.
     """
-    if fits_broadcast(small, max_rows):
+    size = F.sum(row_bytes(small))
+    small, measured = store_measured(small, "small-side", size=size)
+    if (measured.get("size") or 0) <= max_bytes:
         return big.join(F.broadcast(small), list(on), how)
     if big.isStreaming:  # a stream can't be counted ahead
         return big.join(small, list(on), how)
@@ -70,7 +83,7 @@ def skew_aware_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: st
         return big.join(small, list(on), how)
     is_hot = F.col(hot_column).isin(hot)
     small_hot = small.filter(is_hot)
-    if not fits_broadcast(small_hot, max_rows):
+    if (small_hot.agg(size).first()[0] or 0) > max_bytes:
         return big.join(small, list(on), how)
     hot_part = big.filter(is_hot).join(F.broadcast(small_hot), list(on), how)
     cold_part = big.filter(~is_hot | F.col(hot_column).isNull()).join(

@@ -18,14 +18,14 @@ empty to NULL, date normalisation, cast to the target types, append.
   column).
 * Empty fields, quoted or not, become NULL; other text is kept exactly.
 
-Record assembly is distributed. Only lines holding an odd number of quotes
-change the quote state, and they are few: they are ranked within their file
-(a window inside blocks of ``block_lines`` lines plus a running total over a
-file's blocks, so no task holds a whole file), and each odd-ranked line
-opens a record that the next one closes. Every other line is a whole record
-by itself and needs no sort or grouping at all; lines inside a multi-line
-record are grouped by its first line, and its text is assembled only when
-its field count matches the header.
+Record assembly is distributed. The stripped lines are stored once, with a mark
+on those that hold an odd number of quotes: only these change the quote state,
+and they are few. Each block of ``block_lines`` lines lists its own; a running
+total over a file's blocks tells whether a record is open when a block begins and
+where it started. So each block knows which of its lines belong to multi-line
+records, and no task holds a whole file. Every other line is a whole record by
+itself and needs no sort or grouping; the text of a multi-line record is assembled
+only when its field count matches the header.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ from tidewater.functions.csvtext import (
     strip_line,
 )
 from tidewater.functions.dates import date_order_class, normalize_date
-from tidewater.functions.joins import join_small
+from tidewater.functions.joins import DEFAULT_BROADCAST_ROWS, join_small
 from tidewater.functions.types import (
     cast_text,
     needs_normalizing,
@@ -53,6 +53,7 @@ from tidewater.functions.types import (
     spark_type_column,
     valid_datetime_text,
 )
+from tidewater.session import store_measured
 
 BLOCK_LINES = 1 << 16
 # Most files whose headers are broadcast to every executor; beyond it the
@@ -72,90 +73,61 @@ def table_of_file(file_name: Column) -> Column:
 
 def headers(lines: DataFrame) -> DataFrame:
     """Per file: ``table_name``, ``header`` (names) and ``header_count``."""
-    first = lines.filter(F.col("line_no") == 1).select(
-        "file_name", strip_line(F.col("line"), F.col("line_no")).alias("text"))
-    return first.select(
+    return _headers(lines.filter(F.col("line_no") == 1).select(
+        "file_name", strip_line(F.col("line"), F.col("line_no")).alias("text")))
+
+
+def _headers(first_lines: DataFrame) -> DataFrame:
+    return first_lines.select(
         "file_name",
         table_of_file(F.col("file_name")).alias("table_name"),
         header_names(F.col("text")).alias("header"),
     ).withColumn("header_count", F.size("header"))
 
 
-def _single_line_records(body: DataFrame) -> DataFrame:
-    return body.select("file_name", "line_no", "text",
-                       (separator_count(F.col("text")) + 1).alias("field_count"))
-
-
-def _odd_line_ranks(odd: DataFrame, block_lines: int) -> DataFrame:
-    """0-based rank of each odd-quote line within its file, computed per block
-    of lines plus a running total over a file's blocks."""
-    odd = odd.withColumn("blk", F.floor(F.col("line_no") / F.lit(block_lines)))
-    in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
-    odd = odd.withColumn("r", F.row_number().over(in_block) - 1)
-    blocks = odd.groupBy("file_name", "blk").agg(F.count(F.lit(1)).alias("n"))
-    prior = Window.partitionBy("file_name").orderBy("blk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    blocks = blocks.select("file_name", "blk",
-                           F.coalesce(F.sum("n").over(prior), F.lit(0)).alias("offset"))
-    return (odd.join(blocks, ["file_name", "blk"], "inner")
-            .select("file_name", "line_no", (F.col("offset") + F.col("r")).alias("k")))
-
-
-def _span_lines(body: DataFrame, spans: DataFrame, block_lines: int) -> DataFrame:
-    """``(file_name, record_line, line_no)`` for every line inside a multi-line span.
-
-    Spans of at most ``block_lines`` lines list their lines directly. Longer
-    spans (an unclosed quote can run to the end of a file) are cut into one
-    piece per block of lines and matched to the lines of that block, so no
-    row ever expands into more than ``block_lines`` rows. Spans never
-    overlap, so a block meets at most a few long pieces. The result is small
-    (lines of multi-line records only) and is stored once, so the size check
-    and both joins that use it read it instead of recomputing the ranking.
+def _store_lines(lines: DataFrame, crlf: bool) -> tuple[DataFrame, int]:
+    """The lines' text, marked ``odd`` where it changes the quote state, and the number of files."""
+    stripped = strip_line(F.col("line"), F.col("line_no"))
+    text = stripped if crlf else F.when(F.col("line_no") == 1, stripped).otherwise(F.col("line"))
+    stored, found = store_measured(
+        lines.select("file_name", "line_no", text.alias("text"))
+        .withColumn("odd", quote_count(F.col("text")) % 2 == 1),
+        "backup-lines", files=F.count(F.when(F.col("line_no") == 1, 1)))
+    return stored, found.get("files") or 0
+
+
+def _multi_line_members(body: DataFrame, block_lines: int) -> tuple[DataFrame, int]:
+    """``(file_name, record_line, line_no)`` of every line of a multi-line record, stored, and their number.
+
+    An odd line opens a record and the next one closes it; an unclosed record
+    runs to the end of its file. No row ever expands into more than one block.
     """
-    spans = spans.checkpoint()
-    length = F.col("last") - F.col("first") + 1
-    short = spans.filter(length <= block_lines).select(
-        "file_name", F.col("first").alias("record_line"),
-        F.explode(F.sequence("first", "last")).alias("line_no"))
-    long_spans = spans.filter(length > block_lines)
-    if long_spans.isEmpty():
-        return short.checkpoint()
-    pieces = long_spans.select(
-        "file_name", "first", "last",
-        F.explode(F.sequence(F.floor(F.col("first") / block_lines),
-                             F.floor(F.col("last") / block_lines))).alias("blk"))
-    lines = body.select("file_name", "line_no",
-                        F.floor(F.col("line_no") / F.lit(block_lines)).alias("blk"))
-    long_members = (join_small(lines, pieces, ["file_name", "blk"], "inner")
-                    .filter((F.col("line_no") >= F.col("first"))
-                            & (F.col("line_no") <= F.col("last")))
-                    .select("file_name", F.col("first").alias("record_line"), "line_no"))
-    return short.unionByName(long_members).checkpoint()
-
-
-def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: int) -> DataFrame:
-    # Only lines with an odd number of quotes change the quote state. Ranked
-    # within their file, the 1st, 3rd, 5th ... open a record that the next one
-    # closes; every line outside such a range is a whole record by itself.
-    odd = body.filter(quote_count(F.col("text")) % 2 == 1).select("file_name", "line_no")
-    ranked = _odd_line_ranks(odd, block_lines)
-    opens = ranked.filter(F.col("k") % 2 == 0).select(
-        "file_name", (F.col("k") / 2).cast("long").alias("pair"), F.col("line_no").alias("first"))
-    closes = ranked.filter(F.col("k") % 2 == 1).select(
-        "file_name", ((F.col("k") - 1) / 2).cast("long").alias("pair"),
-        F.col("line_no").alias("last"))
-    ends = body.groupBy("file_name").agg(F.max("line_no").alias("file_end"))
-    spans = (opens.join(closes, ["file_name", "pair"], "left")
-             .join(ends, ["file_name"], "inner")
-             .select("file_name", "first", F.coalesce("last", "file_end").alias("last")))
-    members = _span_lines(body, spans, block_lines)
-
-    single = (join_small(body, members.select("file_name", "line_no"),
-                         ["file_name", "line_no"], "left_anti")
-              .select("file_name", "line_no", "text",
-                      (separator_count(F.col("text")) + 1).alias("field_count")))
-    parts = join_small(body, members, ["file_name", "line_no"], "inner")
-    parts = parts.withColumn(
+    blocks = (body.groupBy("file_name", F.floor(F.col("line_no") / F.lit(block_lines)).alias("blk"))
+              .agg(F.sort_array(F.collect_list(F.when(F.col("odd"), F.col("line_no")))).alias("odds"),
+                   F.min("line_no").alias("begin"), F.max("line_no").alias("end")))
+    before = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    is_open = F.coalesce(F.sum(F.size("odds")).over(before), F.lit(0)) % 2 == 1
+    opener = F.last(F.try_element_at("odds", F.lit(-1)), ignorenulls=True).over(before)
+    # Openers and closers in turn, beginning with the record that is open at the block's start.
+    turns = blocks.select("file_name", "begin", "end", F.when(
+        is_open, F.concat(F.array(opener), "odds")).otherwise(F.col("odds")).alias("turns")).filter(F.size("turns") > 0)
+    pieces = turns.select(
+        "file_name", "begin", "end", "turns", F.explode(F.sequence(F.lit(0), F.size("turns") - 1, F.lit(2))).alias("i")
+    ).select("file_name", F.get("turns", F.col("i")).alias("record_line"), "begin",
+             F.coalesce(F.get("turns", F.col("i") + 1), F.col("end")).alias("last"))
+    members = pieces.select("file_name", "record_line", F.explode(F.sequence(
+        F.greatest("record_line", "begin"), "last")).alias("line_no"))
+    stored, found = store_measured(members, "multi-line", rows=F.count(F.lit(1)))
+    return stored, found.get("rows") or 0
+
+
+def _whole_lines(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name", "line_no", "text",
+                        (separator_count(F.col("text")) + 1).alias("field_count"))
+
+
+def _spanning_records(body: DataFrame, members: DataFrame, file_headers: DataFrame) -> DataFrame:
+    parts = body.join(members, ["file_name", "line_no"]).withColumn(
         "commas", separator_count(F.col("text"), F.col("line_no") != F.col("record_line")))
     stats = (parts.groupBy("file_name", "record_line")
              .agg((F.sum("commas") + 1).cast("int").alias("field_count")))
@@ -167,10 +139,8 @@ def _multi_line_records(body: DataFrame, file_headers: DataFrame, block_lines: i
              .agg(F.array_join(
                  F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))),
                              lambda x: x["text"]), "\n").alias("text")))
-    multi = (stats.join(texts, ["file_name", "record_line"], "left")
-             .select("file_name", F.col("record_line").alias("line_no"), "text",
-                     "field_count"))
-    return single.unionByName(multi)
+    return (stats.join(texts, ["file_name", "record_line"], "left")
+            .select("file_name", F.col("record_line").alias("line_no"), "text", "field_count"))
 
 
 def records(lines: DataFrame, *, multiline: bool = True, crlf: bool = True,
@@ -182,19 +152,22 @@ def records(lines: DataFrame, *, multiline: bool = True, crlf: bool = True,
 
     Columns: ``file_name, line_no`` (first physical line), ``text`` (NULL for
     a multi-line record whose field count is wrong), ``field_count``,
-    ``table_name, header, header_count``.
+    ``table_name, header, header_count``. ``lines`` is read once.
     """
-    file_headers = headers(lines)
-    body = lines.filter(F.col("line_no") >= 2).select(
-        "file_name", "line_no",
-        (strip_line(F.col("line"), F.col("line_no")) if crlf else F.col("line")).alias("text"))
-    if multiline:
-        recs = _multi_line_records(body, file_headers, block_lines)
+    stored, n_files = _store_lines(lines, crlf)
+    file_headers = _headers(stored.filter(F.col("line_no") == 1))
+    if n_files <= HEADER_BROADCAST_ROWS:  # one row per file, each holding the header's names
+        file_headers = F.broadcast(file_headers)
+    body = stored.filter(F.col("line_no") >= 2)
+    members, n_members = _multi_line_members(body, block_lines) if multiline else (None, 0)
+    if n_members:
+        if n_members <= DEFAULT_BROADCAST_ROWS:
+            members = F.broadcast(members)
+        recs = _whole_lines(body.join(members, ["file_name", "line_no"], "left_anti")).unionByName(
+            _spanning_records(body, members, file_headers))
     else:
-        recs = _single_line_records(body)
-    recs = recs.withColumn("field_count", F.col("field_count").cast("int"))
-    # One row per file, each holding the header's names.
-    return join_small(recs, file_headers, ["file_name"], "inner", max_rows=HEADER_BROADCAST_ROWS)
+        recs = _whole_lines(body)
+    return recs.withColumn("field_count", F.col("field_count").cast("int")).join(file_headers, ["file_name"])
 
 
 def malformed(recs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ each row one day before the run time. Its rules:
 Plan: the three masters are joined to each other first (they are small next
 to the inbound lines), so the inbound lines meet one combined master table
 in a single join on (organisation, customer, SKU, warehouse). That join
-broadcasts the masters when their row count is within a checked bound.
+broadcasts the masters, stored once, when their bytes are within a bound.
 Otherwise lines of hot SKUs (a single SKU may hold a large share of all
 lines) join a broadcast of their few master rows, and the other lines
 shuffle once on the four keys. Filters on organisation and warehouse reach
@@ -29,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.joins import DEFAULT_BROADCAST_ROWS, skew_aware_join
+from tidewater.functions.joins import DEFAULT_BROADCAST_BYTES, skew_aware_join
 
 LINE_KEYS = ["organization_id", "customer_id", "sku", "warehouse_id"]
 SKU_KEYS = ["organization_id", "customer_id", "sku"]
@@ -109,12 +109,12 @@ def combined_masters(sku_master: DataFrame, sku_warehouse: DataFrame,
 
 def stock_snapshot(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: DataFrame,
                    pack_details: DataFrame, p: SnapshotParams, *,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The snapshot rows, in ``SNAPSHOT_COLUMNS`` order."""
     z = selected_lines(inbound, p)
     m = combined_masters(sku_master, sku_warehouse, pack_details, p)
     joined = skew_aware_join(z, m, LINE_KEYS, "inner", hot_column="sku",
-                             max_rows=broadcast_rows)
+                             max_bytes=broadcast_bytes)
     null_ts = F.lit(None).cast("timestamp_ntz")
     null_s = F.lit(None).cast("string")
     return joined.select(
@@ -167,12 +167,12 @@ def master_coverage(sku_master: DataFrame, sku_warehouse: DataFrame,
 
 def unmatched_lines(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: DataFrame,
                     pack_details: DataFrame, p: SnapshotParams, *,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Selected inbound lines the snapshot drops, with the first failing join."""
     z = selected_lines(inbound, p).select(
         "sortir_id", "sortir_line_id", *LINE_KEYS)
     cov = master_coverage(sku_master, sku_warehouse, pack_details, p)
-    j = skew_aware_join(z, cov, LINE_KEYS, "left", hot_column="sku", max_rows=broadcast_rows)
+    j = skew_aware_join(z, cov, LINE_KEYS, "left", hot_column="sku", max_bytes=broadcast_bytes)
     reason = (F.when(~F.coalesce("has_sku", F.lit(False)), F.lit("no_sku_master"))
               .when(~F.coalesce("has_warehouse", F.lit(False)), F.lit("no_sku_warehouse"))
               .when(~F.coalesce("has_pallet", F.lit(False)), F.lit("no_pallet_pack")))
@@ -183,12 +183,12 @@ def unmatched_lines(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: Da
 
 def fanout_report(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: DataFrame,
                   pack_details: DataFrame, p: SnapshotParams, *,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Inbound keys whose snapshot rows outnumber their inbound rows."""
     z = selected_lines(inbound, p).select("sortir_id", "sortir_line_id", *LINE_KEYS)
     cov = master_coverage(sku_master, sku_warehouse, pack_details, p).select(
         *LINE_KEYS, "fanout")
-    j = skew_aware_join(z, cov, LINE_KEYS, "left", hot_column="sku", max_rows=broadcast_rows)
+    j = skew_aware_join(z, cov, LINE_KEYS, "left", hot_column="sku", max_bytes=broadcast_bytes)
     return (j.groupBy("sortir_id", "sortir_line_id")
             .agg(F.count(F.lit(1)).alias("inbound_rows"),
                  F.sum(F.coalesce("fanout", F.lit(0))).cast("bigint").alias("snapshot_rows"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,3 +35,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
+
+
+def store_measured(df: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """``df`` stored below the shared work folder, with aggregates taken by that same write.
+
+    The rows are computed once, however often they are read, and are not lost
+    with an executor. Measures of an empty table may be missing or None.
+    """
+    path, taken = new_work_dir(df.sparkSession, label), Observation(f"{label}-{uuid.uuid4().hex[:8]}")
+    df.observe(taken, *[m.alias(name) for name, m in measures.items()]).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), taken.get
