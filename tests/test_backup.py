@@ -12,7 +12,7 @@ from tidewater.jobs import backup as backup_jobs
 from tidewater.jobs import restore as restore_jobs
 from tidewater.jobs import sql as job_sql
 from tidewater.jobs import sync as sync_jobs
-from tidewater.operators import backup
+from tidewater.operators import backup, transfer
 from tidewater.plans import estimate
 from tidewater.session import new_work_dir
 from tidewater.sources.lines import read_lines
@@ -85,6 +85,26 @@ def test_export_refuses_empty_and_existing(spark):
                              overwrite=True) == 2
 
 
+def test_an_empty_export_leaves_no_files_and_the_query_runs_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    result = spark.range(0, 1000, 1, 4).mapInArrow(count, "id bigint")
+    path = str(tmp_path / "out")
+    with pytest.raises(backup.EmptyResult):
+        backup.export_csv(spark.range(0), path)
+    assert not list((tmp_path / "out").iterdir())
+    assert backup.export_csv(result, path) == 1000 and seen.value == 1000
+    store = ParquetTables(spark, str(tmp_path / "tables"))
+    assert transfer.query_create_table(result, store, "t") == 1000 and seen.value == 2000
+    assert transfer.query_create_table(spark.range(0), store, "none") == 0 and store.names() == ["t"]
+    assert estimate.estimate_export(result).first().total_rows == 1000 and seen.value == 3000
+
+
 def test_estimate_export(spark, sf01):
     row = backup_jobs.estimate_export(spark, sf01).first()
     inbound = ParquetTables(spark, sf01).read("inbound_details")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import restore
+from tidewater.operators import recovery, restore
+from tidewater.session import new_work_dir
 from tidewater.sources.tables import ParquetTables
 
 ZONE = "UTC"
@@ -88,7 +89,6 @@ def infer_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore.date_order(restore.date_values(restore.records(lines), catalog, zone=ZONE))
 
 
-
 def restore_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per backup file: records, and how many a restore would keep or reject."""
     lines, catalog = _inputs(spark, data_dir)
@@ -96,3 +96,12 @@ def restore_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     named = [r.table_name for r in recs.select("table_name").distinct().collect()]
     judged = restore.judge_all(recs, restore.catalog_schemas(catalog, named), zone=ZONE)
     return restore.dry_run(judged)
+
+
+def rebuild_table_from_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table as all its successive backups together last knew it."""
+    lines, catalog = _inputs(spark, data_dir)
+    store = ParquetTables(spark, new_work_dir(spark, "rebuilt"))
+    recovery.rebuild_table(restore.lines_of_table(lines, "app_users"), restore.catalog_schema(catalog, "app_users"),
+                           ["id"], store, "app_users", quarantine="app_users_rejected", zone=ZONE)
+    return store.read("app_users")

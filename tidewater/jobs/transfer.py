@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import transfer
+from tidewater.operators import migration, transfer
 from tidewater.plans.queries import register_views, run_select
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import ParquetTables
@@ -83,3 +83,10 @@ def active_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_logins_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documented backup query: users who logged in during the last 30 days."""
     return _query(spark, data_dir, RECENT_LOGINS_QUERY, ["app_users"])
+
+
+def migrate_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy every declared table, and count per column the rows that its declared rules would refuse."""
+    source = ParquetTables(spark, data_dir)
+    target = ParquetTables(spark, new_work_dir(spark, "migrated"))
+    return migration.migrate_database(source, target, source.read("column_catalog"))

@@ -43,21 +43,25 @@ def render_records(df: DataFrame, *, zone: str = "UTC",
                                         timestamp_format=timestamp_format).alias("record"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _holds_files(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and (fs.getFileStatus(hpath).isFile() or len(fs.listStatus(hpath)) > 0)
 
 
-def _drop_empty_files(spark: SparkSession, path: str) -> None:
-    """Remove zero-length part files from a folder that was just written.
+def _drop_written(spark: SparkSession, path: str, *, all_files: bool) -> None:
+    """Remove empty part files from a folder that was just written, or all its files.
 
     Spark writes a file for the first partition even when it has no rows.
     """
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     for status in fs.listStatus(hpath):
-        if status.getLen() == 0 and status.getPath().getName().startswith("part-"):
+        empty_part = status.getLen() == 0 and status.getPath().getName().startswith("part-")
+        if status.isFile() and (all_files or empty_part):
             fs.delete(status.getPath(), False)
 
 
@@ -67,8 +71,9 @@ def export_csv(df: DataFrame, path: str, *, zone: str = "UTC", overwrite: bool =
                timestamp_format: str = RECORD_FORMAT) -> int:
     """Write ``df`` as CSV files under ``path``; returns the record count.
 
-    An empty result is an error, as is an existing ``path`` unless
-    ``overwrite``. With ``max_records_per_file``, no file holds more records
+    An empty result is an error and leaves no files, as is a ``path`` that holds
+    files unless ``overwrite``. The query runs once; with ``overwrite`` its first
+    row is looked for beforehand, so that an empty result can't replace a backup. With ``max_records_per_file``, no file holds more records
     than that, and every file still starts with the header. With
     ``order_by``, rows are range-partitioned and sorted on those columns, so
     files hold consecutive key ranges in file-name order.
@@ -76,10 +81,10 @@ def export_csv(df: DataFrame, path: str, *, zone: str = "UTC", overwrite: bool =
     spark = df.sparkSession
     if order_by:
         df = df.orderBy(*order_by)
-    if df.isEmpty():
+    if overwrite and df.isEmpty():
         raise EmptyResult("the query returned no rows; nothing to back up")
-    if not overwrite and _path_exists(spark, path):
-        raise OutputExists(f"{path} exists; pass overwrite=True to replace it")
+    if not overwrite and _holds_files(spark, path):
+        raise OutputExists(f"{path} holds files; pass overwrite=True to replace them")
     header = header_text(df.columns) + "\n"
     session_zone = session_time_zone(spark)
     record = record_column(df, zone=zone, session_zone=session_zone,
@@ -92,10 +97,13 @@ def export_csv(df: DataFrame, path: str, *, zone: str = "UTC", overwrite: bool =
     lines = df.select(F.when(first_in_file, F.concat(F.lit(header), record))
                       .otherwise(record).alias("value"))
     observed, obs = observed_count(lines)
-    writer = (observed.write.mode("overwrite" if overwrite else "errorifexists")
+    writer = (observed.write.mode("overwrite" if overwrite else "append")
               .options(**_ATOMIC_COMMIT).option("lineSep", "\n"))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.text(path)
-    _drop_empty_files(spark, path)
-    return observed_rows(obs)
+    written = observed_rows(obs)
+    _drop_written(spark, path, all_files=not written)
+    if not written:
+        raise EmptyResult("the query returned no rows; nothing to back up")
+    return written

@@ -17,8 +17,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.session import store_measured
 from tidewater.sources.tables import TableExists, Tables
 
 
@@ -100,10 +102,12 @@ def query_append(result: DataFrame, target: Tables, target_name: str) -> int:
 
 
 def query_create_table(result: DataFrame, target: Tables, target_name: str) -> int:
-    """Store a query result as a new table; an empty result creates none."""
-    if result.isEmpty():
-        return 0
-    return target.write_new(target_name, result)
+    """Store a query result as a new table; an empty result creates none.
+
+    The query runs once: its result is stored in the work folder first.
+    """
+    stored, found = store_measured(result, "query-result", rows=F.count(F.lit(1)))
+    return target.write_new(target_name, stored) if found.get("rows") else 0
 
 
 def copy_counts(spark: SparkSession, result: CopyResult, target: Tables,

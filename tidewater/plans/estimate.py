@@ -1,8 +1,8 @@
 """Cheap planning queries for large backups and syncs.
 
-* ``estimate_export`` predicts a backup's size and duration from an exact
-  row count (a parquet count reads only file footers) and a uniform random
-  sample of at most 100 rows rendered as JSON.
+* ``estimate_export`` predicts a backup's size and duration from one scan, which
+  counts the rows and draws a uniform random sample of at most 100; only these
+  are rendered as JSON.
 * ``range_boundaries`` picks key values that split an export into parts of
   about equal row counts, from one approximate-percentile aggregation.
 * ``approx_distinct_keys`` and ``approx_missing_keys`` estimate key counts
@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import observed_count, observed_rows
+
 # Export rate (rows per second) assumed for results under each size:
 # under 100,000 rows, under 1,000,000, under 10,000,000, and above.
 EXPORT_RATES = [(100_000, 80_000), (1_000_000, 60_000), (10_000_000, 40_000), (None, 20_000)]
@@ -73,19 +75,13 @@ def _rate(total: Column) -> Column:
 def estimate_export(df: DataFrame, *, sample_rows: int = SAMPLE_ROWS, seed: int = 17) -> DataFrame:
     """One row predicting a backup of ``df``; no row when ``df`` is empty."""
     spark = df.sparkSession
-    total = df.count()
-    if total == 0:
-        return spark.createDataFrame(
-            [], "total_rows bigint, avg_row_size double, estimated_bytes double, rate bigint, "
-                "estimated_seconds double, is_large boolean, size_label string, "
-                "time_label string")
-    fraction = min(1.0, 4.0 * sample_rows / total)
+    counted, obs = observed_count(df)
     json_len = F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
                                   {"ignoreNullFields": "false"}))
     # A random order, so that the rows kept come from all parts of the table.
-    sample = df.sample(fraction=fraction, seed=seed).orderBy(F.rand(seed)).limit(sample_rows)
-    avg = sample.agg(F.avg(json_len).alias("avg_row_size"))
-    out = avg.select(F.lit(total).cast("bigint").alias("total_rows"), "avg_row_size")
+    average = counted.orderBy(F.rand(seed)).limit(sample_rows).agg(F.avg(json_len)).first()[0]
+    total = observed_rows(obs)
+    out = spark.createDataFrame([(total, average)] if total else [], "total_rows bigint, avg_row_size double")
     out = out.withColumn("estimated_bytes",
                          F.round(F.col("total_rows") * F.col("avg_row_size") * CSV_OVERHEAD)
                          .cast("double"))
