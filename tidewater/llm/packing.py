@@ -8,7 +8,9 @@ finds how often to repeat each, the counts are rounded down, and the pieces
 that remain are packed greedily, longest first.
 
 The plan says which slots the pieces of each length fill; a piece finds its slot
-by its rank among the pieces of its length, which is counted block-wise.
+by its rank among the pieces of its length. Each task numbers its own pieces as it
+cuts them, and sums over the tasks' counts turn that into ranks, so the pieces
+themselves are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.joins import join_small
 from tidewater.llm import textbatch
 from tidewater.llm.staging import stage
 from tidewater.llm.word_ids import WordIds
@@ -33,8 +36,6 @@ GRAIN = 64
 #: The tokenizer's id that ends a document.
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Pieces of one length that are ranked together.
-BLOCK_PIECES = 50_000
 
 
 @dataclass(frozen=True)
@@ -134,14 +135,18 @@ def cut_lengths(total: int, window: int = WINDOW, grain: int = GRAIN) -> list[in
 
 
 def cut_documents(docs: DataFrame, tokenizer: WordIds, with_ids: bool = False) -> DataFrame:
-    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, and ids if asked for."""
+    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, and ids if asked for.
+
+    ``task`` and ``nth`` number the pieces of one length within the task that cut them.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+    schema = f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, nth bigint"
     schema += ", ids binary" * with_ids
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # the tokenizer file, under 2 MB
     end = np.array([END_ID], np.uint32).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
         for batch in batches:
             for texts in textbatch.slices(batch.column("text")):
                 rows = batch.slice(texts.first, len(texts))
@@ -152,25 +157,26 @@ def cut_documents(docs: DataFrame, tokenizer: WordIds, with_ids: bool = False) -
                     for length in cut_lengths(len(ids) // 4):
                         piece = ids[4 * start:4 * (start + length)]
                         of.append(row)
-                        out.append((start, length, zlib.crc32(piece), len(ids) // 4, piece))
+                        out.append((start, length, zlib.crc32(piece), len(ids) // 4, seen[length], piece))
+                        seen[length] += 1
                         start += length
                 columns = list(zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(of)), *(pa.array(c, pa.int64()) for c in columns[:4]),
-                     *([pa.array(columns[4], pa.binary())] if with_ids else [])],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids)
+                    [rows.column("doc_id").take(pa.array(of)), *(pa.array(c, pa.int64()) for c in columns[:5]),
+                     *([pa.array(columns[5], pa.binary())] if with_ids else [])],
+                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "nth"] + ["ids"] * with_ids)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("task", F.spark_partition_id())
 
 
 def pack_pieces(pieces: DataFrame) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces.
 
-    Pieces are read three times, so pass a stored table. All sequences but the
+    The numbers of the pieces must not change, so pass a stored table. All sequences but the
     last few are full; an empty table gives an empty result.
     """
-    histogram = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most WINDOW rows
-    blocks = max(histogram.values(), default=0) // BLOCK_PIECES + 1
+    counts = pieces.groupBy("length", "task").count()
+    histogram = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("count")).collect()}  # at most WINDOW rows
     entries: dict[int, list[Slots]] = {}
     for slots in plan_slots(histogram):
         entries.setdefault(slots.length, []).append(slots)
@@ -178,20 +184,14 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
         [(length, [(s.first, s.last, s.sequence, s.per_sequence, s.offset) for s in of])
          for length, of in entries.items()],
         "length bigint, slots array<struct<first:bigint,last:bigint,sequence:bigint,per_sequence:bigint,at:bigint>>")
-    order = ["doc_id", "start", "ids_crc32"]
-    keyed = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)))
-    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    counts = keyed.groupBy("length", "block").count().select(
-        "length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    ranked = (keyed.withColumn("rank", F.row_number().over(
-                  Window.partitionBy("length", "block").orderBy(*order)) - 1)
-              .join(counts, ["length", "block"])
-              .withColumn("rank", F.col("rank") + F.col("before")))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    ranked = join_small(pieces, counts, ["length", "task"]).withColumn("rank", F.col("nth") + F.col("before"))
     slot = F.filter("slots", lambda s: (s["first"] <= F.col("rank")) & (F.col("rank") < s["last"]))[0]
     placed = ranked.join(F.broadcast(plan), "length").withColumn("slot", slot)
     within = F.col("rank") - F.col("slot.first")
     return placed.select(
-        *pieces.columns,
+        *[c for c in pieces.columns if c not in ("nth", "task")],
         (F.col("slot.sequence") + F.floor(within / F.col("slot.per_sequence"))).alias("sequence_id"),
         (F.col("slot.at") + within % F.col("slot.per_sequence") * F.col("length")).alias("offset"))
 

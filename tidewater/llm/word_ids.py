@@ -15,6 +15,10 @@ _LATIN_PARTS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\sa-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
 
 
+#: Longer words, rare and large, are encoded each time.
+LONGEST_KEPT = 64
+
+
 class _Remembered(dict):
     """Ids by word; a word not seen before is encoded when it is asked for."""
 
@@ -23,7 +27,9 @@ class _Remembered(dict):
         self._encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._encode(word)
+        ids = self._encode(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
         return ids
 
 
