@@ -2,9 +2,7 @@
 
 Each round links every node's larger neighbours, then its smaller ones, to the
 smallest node it sees. Edges never outnumber the input and minima are combined
-before the shuffle. The minima are stored before they are joined back, so both
-sides of that join are plain shuffles, and adaptive execution splits a hub with
-very many edges among tasks.
+before the shuffle. The edges of one hub meet in one task.
 """
 
 from __future__ import annotations
@@ -17,15 +15,15 @@ from tidewater.llm.staging import stage
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Edges (node, other) with the smallest of node and its others as ``root``."""
-    lowest = stage(edges.groupBy("node").agg(F.min("other").alias("root")), "minima")
+    lowest = edges.groupBy("node").agg(F.min("other").alias("root"))
     return edges.join(lowest.select("node", F.least("node", "root").alias("root")), "node")
 
 
 def _round(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step over edges with node > other."""
     both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    large = stage(_to_smallest(both).filter("other > node and other != root")
-                  .select(F.col("other").alias("node"), F.col("root").alias("other")).distinct(), "links")
+    large = (_to_smallest(both).filter("other > node and other != root")
+             .select(F.col("other").alias("node"), F.col("root").alias("other")).distinct())
     small = _to_smallest(large)
     return (small.select("node", F.col("root").alias("other"))
             .unionByName(small.select(F.col("other").alias("node"), F.col("root").alias("other")))
