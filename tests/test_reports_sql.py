@@ -17,6 +17,8 @@ JOBS = {
     "stock_history_double_loads": warehouse.stock_history_double_loads,
     "stock_balance_by_sku": warehouse.stock_balance_by_sku,
     "stock_balance_day_change": warehouse.stock_balance_day_change,
+    "storage_pallet_days": warehouse.storage_pallet_days,
+    "stock_history_audit": warehouse.stock_history_audit,
     "primary_key_columns": keys.primary_key_columns,
     "check_unique_keys": keys.check_unique_keys,
     "check_unique_index": keys.check_unique_index,

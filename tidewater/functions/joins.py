@@ -78,12 +78,19 @@ def skew_aware_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: st
         return big.join(F.broadcast(small), list(on), how)
     if big.isStreaming:  # a stream can't be counted ahead
         return big.join(small, list(on), how)
+    return split_hot_join(big, small, on, how, hot_column=hot_column, hot_share=hot_share, max_bytes=max_bytes)
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", *,
+                   hot_column: str, hot_share: float = 0.02,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """The second part of ``skew_aware_join``, for a ``small`` too large to broadcast whole."""
     hot = [v for v in hot_values(big, hot_column, hot_share) if v is not None]
     if not hot:
         return big.join(small, list(on), how)
     is_hot = F.col(hot_column).isin(hot)
     small_hot = small.filter(is_hot)
-    if (small_hot.agg(size).first()[0] or 0) > max_bytes:
+    if (small_hot.agg(F.sum(row_bytes(small))).first()[0] or 0) > max_bytes:
         return big.join(small, list(on), how)
     hot_part = big.filter(is_hot).join(F.broadcast(small_hot), list(on), how)
     cold_part = big.filter(~is_hot | F.col(hot_column).isNull()).join(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import backup, restore, transfer
+from tidewater.operators import backup, incremental, restore, transfer
 from tidewater.plans import estimate
 from tidewater.plans.queries import register_views, run_select
 from tidewater.session import new_work_dir
@@ -93,3 +93,12 @@ def approx_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_sku_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs holding at least 2% of inbound lines (skew in the snapshot joins)."""
     return estimate.hot_keys(ParquetTables(spark, data_dir).read("inbound_details"), "sku", 0.02)
+
+
+def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the user and post tables since the last backup, written as backup files and read back."""
+    t = ParquetTables(spark, data_dir)
+    work = new_work_dir(spark, "incremental")
+    changes = [incremental.backup_changes(t.read(name), t.read(f"{name}_copy"), f"{work}/{name}", zone=ZONE)
+               .select(F.lit(name).alias("table_name"), "record", "copies") for name in ("app_users", "posts")]
+    return changes[0].unionByName(changes[1])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import migration, transfer
+from tidewater.operators import migration, references, transfer
 from tidewater.plans.queries import register_views, run_select
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import ParquetTables
@@ -90,3 +90,17 @@ def migrate_database(spark: SparkSession, data_dir: str) -> DataFrame:
     source = ParquetTables(spark, data_dir)
     target = ParquetTables(spark, new_work_dir(spark, "migrated"))
     return migration.migrate_database(source, target, source.read("column_catalog"))
+
+
+def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which declared columns hold values of which others, to know what tables must move together."""
+    source = ParquetTables(spark, data_dir)
+    return references.discover_references(source, source.read("column_catalog"))
+
+
+def copy_masked_users(spark: SparkSession, data_dir: str, secret: str) -> DataFrame:
+    """The user table copied to a test database with names and addresses replaced."""
+    target = ParquetTables(spark, new_work_dir(spark, "masked"))
+    transfer.copy_masked(ParquetTables(spark, data_dir), "app_users", target, "app_users",
+                         ["name", "username"], ["email"], secret)
+    return target.read("app_users")

@@ -7,12 +7,13 @@ Tables: ``inbound_details`` (inbound pallet lines), ``sku_master``,
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import checks, history, snapshot
+from tidewater.operators import checks, history, history_audit, snapshot
 from tidewater.sources.tables import ParquetTables
 
 # The deployment's snapshot selection: organisation, warehouses, pack customer,
@@ -24,6 +25,11 @@ SNAPSHOT = snapshot.SnapshotParams(
     as_of=dt.datetime(2025, 11, 25, 2, 0, 0),
 )
 
+# Days that a storage statement covers.
+STATEMENT_DAYS = dt.date(2025, 11, 1), dt.date(2025, 11, 24)
+
+log = logging.getLogger(__name__)
+
 # Natural keys of the snapshot's master tables.
 MASTER_KEYS = {
     "sku_master": ["organization_id", "customer_id", "sku"],
@@ -103,3 +109,22 @@ def stock_balance_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_balance_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day change of unit stock per warehouse, customer and SKU."""
     return history.balance_day_change(stock_balance_by_sku(spark, data_dir))
+
+
+def storage_pallet_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage statement per customer and warehouse, with missed and doubly loaded days put right."""
+    return history.storage_statement(ParquetTables(spark, data_dir).read("stock_balance"), *STATEMENT_DAYS)
+
+
+def stock_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored stock day, how far it is from what the inbound lines and masters give for it."""
+    stored = ParquetTables(spark, data_dir).read("stock_balance")
+    return history_audit.compare_days(stored, *_inputs(spark, data_dir), SNAPSHOT)
+
+
+def snapshot_skew_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot rows, joined in two ways that must agree; the log tells how long each took."""
+    rows, seconds = snapshot.run_both_ways(*_inputs(spark, data_dir), SNAPSHOT)
+    for way, taken in seconds.items():
+        log.info("stock snapshot by %s: %.1f s", way, taken)
+    return rows

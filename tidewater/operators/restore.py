@@ -451,11 +451,12 @@ def restore_into(lines: DataFrame, schema: T.StructType, tables, target: str, *,
                  quarantine: tuple | None = None) -> tuple[int, int]:
     """Restore backup lines into ``target``; returns (rows kept, records rejected).
 
-    Fails, writing nothing, when a file holds no valid record. The judged
+    Fails, writing nothing, when ``target`` is missing or a file holds no valid record. The judged
     records are checkpointed once, so the check, the quarantine and the
     append all read the same result. Rejected records go to ``quarantine``
     (a ``(store, table)`` pair) when given.
     """
+    tables.schema(target)  # a missing table is an error before anything is read
     recs = records(lines, multiline=multiline, crlf=crlf)
     kept, rejected = split(classify(recs, schema, zone=zone, day_first=day_first),
                            schema.fieldNames())

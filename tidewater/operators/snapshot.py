@@ -24,12 +24,15 @@ the parquet scans.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.joins import DEFAULT_BROADCAST_BYTES, skew_aware_join
+from tidewater.functions.bags import bag_hash
+from tidewater.functions.joins import DEFAULT_BROADCAST_BYTES, skew_aware_join, split_hot_join
+from tidewater.session import store_measured
 
 LINE_KEYS = ["organization_id", "customer_id", "sku", "warehouse_id"]
 SKU_KEYS = ["organization_id", "customer_id", "sku"]
@@ -107,14 +110,24 @@ def combined_masters(sku_master: DataFrame, sku_warehouse: DataFrame,
             .select(*LINE_KEYS, "pack_id", "pack_qty"))
 
 
+def matched_lines(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: DataFrame,
+                  pack_details: DataFrame, p: SnapshotParams, *,
+                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Selected inbound lines with ``pack_id`` and ``pack_qty``, once per matching master rows."""
+    m = combined_masters(sku_master, sku_warehouse, pack_details, p)
+    return skew_aware_join(selected_lines(inbound, p), m, LINE_KEYS, "inner", hot_column="sku",
+                           max_bytes=broadcast_bytes)
+
+
 def stock_snapshot(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: DataFrame,
                    pack_details: DataFrame, p: SnapshotParams, *,
                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The snapshot rows, in ``SNAPSHOT_COLUMNS`` order."""
-    z = selected_lines(inbound, p)
-    m = combined_masters(sku_master, sku_warehouse, pack_details, p)
-    joined = skew_aware_join(z, m, LINE_KEYS, "inner", hot_column="sku",
-                             max_bytes=broadcast_bytes)
+    return _stamped(matched_lines(inbound, sku_master, sku_warehouse, pack_details, p,
+                                  broadcast_bytes=broadcast_bytes), p)
+
+
+def _stamped(joined: DataFrame, p: SnapshotParams) -> DataFrame:
     null_ts = F.lit(None).cast("timestamp_ntz")
     null_s = F.lit(None).cast("string")
     return joined.select(
@@ -138,6 +151,33 @@ def stock_snapshot(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: Dat
     )
 
 
+def run_both_ways(inbound: DataFrame, sku_master: DataFrame, sku_warehouse: DataFrame,
+                  pack_details: DataFrame, p: SnapshotParams, *,
+                  hot_share: float = 0.02) -> tuple[DataFrame, dict[str, float]]:
+    """The snapshot as if its masters were too large to broadcast, and the seconds of two ways to join them.
+
+    ``hot_split`` joins the lines of hot SKUs to a broadcast of their few master
+    rows and shuffles the rest; ``plain_shuffle`` shuffles all lines. Both results
+    are stored; different rows are an error. Adaptive execution is left as the
+    session has it.
+    """
+    masters = combined_masters(sku_master, sku_warehouse, pack_details, p)
+    lines = selected_lines(inbound, p)
+    ways = {
+        "hot_split": lambda: split_hot_join(lines, masters, LINE_KEYS, "inner", hot_column="sku", hot_share=hot_share),
+        "plain_shuffle": lambda: lines.hint("merge").join(masters, LINE_KEYS),
+    }
+    stored, bags, seconds = {}, {}, {}
+    for way, joined in ways.items():
+        began = time.monotonic()
+        rows = _stamped(joined(), p)
+        stored[way], bags[way] = store_measured(rows, f"snapshot-{way}", rows=F.count(F.lit(1)), bag=bag_hash(rows.columns))
+        seconds[way] = time.monotonic() - began
+    if bags["hot_split"] != bags["plain_shuffle"]:
+        raise RuntimeError(f"the two ways to join gave different rows: {bags}")
+    return stored["hot_split"], seconds
+
+
 def master_coverage(sku_master: DataFrame, sku_warehouse: DataFrame,
                     pack_details: DataFrame, p: SnapshotParams) -> DataFrame:
     """Per (organisation, customer, SKU, warehouse): which joins would match.

@@ -7,6 +7,7 @@
 * ``query_append`` appends a query result to an existing table.
 * ``query_create_table`` stores a query result as a new table typed from the
   result; an empty result creates nothing.
+* ``copy_masked`` copies a table with personal text replaced.
 
 Every write is one Spark job that commits all of its rows or none, and binds
 columns by name.
@@ -14,12 +15,14 @@ columns by name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.functions.masking import mask_columns
 from tidewater.session import store_measured
 from tidewater.sources.tables import TableExists, Tables
 
@@ -118,3 +121,13 @@ def copy_counts(spark: SparkSession, result: CopyResult, target: Tables,
     target_rows = target.read(target_name).count()
     return spark.createDataFrame(
         [(result.copied_rows, result.skipped_rows, target_rows)], schema)
+
+
+def copy_masked(source: Tables, name: str, target: Tables, target_name: str, texts: Sequence[str],
+                emails: Sequence[str], secret: str) -> int:
+    """Create ``target_name`` as a copy whose ``texts`` and ``emails`` are replaced; returns the row count.
+
+    Replaced values compare as the originals did (see ``functions.masking``), and
+    the same secret gives the same ones in every table.
+    """
+    return target.write_new(target_name, mask_columns(source.read(name), texts, emails, secret))
