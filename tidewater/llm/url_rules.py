@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -71,15 +72,19 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
     return found
 
 
-@F.udf(StringType())
-def resolved(url: str | None, target: str | None) -> str | None:
-    """The address that a page at ``url`` means by ``target``, which may be relative; null if malformed."""
+def _resolve(url: str | None, target: str | None) -> str | None:
     try:
         return urljoin(url or "", target or "")
     except ValueError:
         return None
 
 
+@F.pandas_udf(StringType())
+def resolved(url: pd.Series, target: pd.Series) -> pd.Series:
+    """The address that a page at ``url`` means by ``target``, which may be relative; null if malformed."""
+    return pd.Series([_resolve(u, t) for u, t in zip(url, target, strict=True)], dtype=object)
+
+
 def redirect_links(redirects: DataFrame) -> DataFrame:
     """Links (a, b) between canonical forms for redirects from ``url`` to ``target``."""
     return (redirects.filter("url is not null and target is not null")
