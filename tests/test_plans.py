@@ -10,6 +10,8 @@ from tidewater.jobs import backup, keys, restore, sync, transfer, warehouse
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin"]
+# Arguments that a job needs besides its data; the secret is made up for the test.
+ARGUMENTS = {"transfer.copy_masked_users": {"secret": "made-up secret"}}
 
 
 def _jobs():
@@ -26,7 +28,7 @@ def _jobs():
 
 @pytest.mark.parametrize("name,fn", _jobs(), ids=[n for n, _ in _jobs()])
 def test_plan_has_no_python_and_no_pair_joins(spark, sf001, name, fn):
-    plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = fn(spark, sf001, **ARGUMENTS.get(name, {}))._jdf.queryExecution().executedPlan().toString()
     for word in FORBIDDEN:
         assert word not in plan, f"{name}: {word}"
 
