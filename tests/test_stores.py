@@ -38,3 +38,15 @@ def test_partition_replace(spark, store):
     store.replace_partitions("h", spark.createDataFrame([(9, "d1")], "id bigint, day string"),
                              ["day"])
     assert sorted((r.id, r.day) for r in store.read("h").collect()) == [(3, "d2"), (9, "d1")]
+
+
+def test_temporary_views_are_no_stored_tables(spark, store):
+    spark.createDataFrame([(7,)], "id bigint").createOrReplaceTempView("viewed")
+    try:
+        assert not store.exists("viewed")
+        with pytest.raises(TableNotFound):
+            store.read("viewed")
+        assert store.write_new("viewed", spark.createDataFrame([(1,), (2,)], "id bigint")) == 2
+        assert sorted(r.id for r in store.read("viewed").collect()) == [1, 2]
+    finally:
+        spark.catalog.dropTempView("viewed")
