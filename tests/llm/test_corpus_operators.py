@@ -124,6 +124,20 @@ def test_one_of_repeated_rows_stays(spark):
         (0, "x"), (0, "x"), (1, "a b c d e f"), (3, "g h"), (3, "i j")]
 
 
+def test_near_copies_are_dropped_without_shuffling_texts(spark, capsys):
+    rows = [(i, " ".join(f"w{i // 2}x{j}" for j in range(30))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = set_join.drop_near_copies(spark, docs, "")
+        kept.explain()
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 20, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_repeats_are_removed_exactly(docs, rows):
     seen, wanted = set(), {}
     for i, text in rows:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidewater.functions.joins import join_small
 from tidewater.llm import textbatch
 from tidewater.llm.components import connected_components
 from tidewater.llm.reducer import thin_out
@@ -39,6 +40,8 @@ SET_COST = 256
 SAMPLE_DOCS = 4_000
 MARKS = 1 << 22
 WIDESPREAD = 4
+#: Document ids, with a few numbers each, that are sent to all tasks instead of shuffling the texts: about 100 MB.
+BROADCAST_IDS = 2_000_000
 #: Sets in a group, and sets compared with an opened group at once.
 GROUP_SETS = 32
 QUERIES = 512
@@ -52,15 +55,15 @@ class Likeness:
     percent: int = 90
 
     def differences(self, size: np.ndarray) -> np.ndarray:
-        """Shingles in which two alike sets can differ, if the smaller has ``size``."""
-        return size * (100 - self.percent) // self.percent
+        """Shingles that only one of two alike sets can have, in all, if neither has more than ``size``."""
+        return 2 * size * (100 - self.percent) // (100 + self.percent)
 
 
 def _size_classes(rule: Likeness, largest: int) -> np.ndarray:
     """Upper ends of the classes of set sizes; alike sets lie in one class or in neighbours."""
     ends = [rule.percent // (101 - rule.percent)]
     while ends[-1] < largest * 100 // rule.percent + 1:
-        ends.append(ends[-1] * 13 // 10 + 2)
+        ends.append(ends[-1] * 3 // 2 + 2)
     return np.array(ends, np.int64)
 
 
@@ -152,7 +155,11 @@ def _describe(rule: Likeness):
 
 
 def _deal(rule: Likeness, marks: Broadcast):
-    """Rows (part, doc_id, dealt, need): documents that share a part may be alike; ``dealt`` is the size class."""
+    """Rows (part, doc_id, need): documents that share a part may be alike.
+
+    Most of what the join shuffles are these rows, so a part is 48 bits of its hash.
+    Two parts that happen to be equal there can only add a link to check.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = marks.value
         for batch in batches:
@@ -166,8 +173,8 @@ def _deal(rule: Likeness, marks: Broadcast):
                 for classes, chosen in ((own, sizes > 0), (partner, (sizes > 0) & (partner > own))):
                     parts, text, need = _part_hashes(found, of, sizes, classes, chosen, ends, rule, marked)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(parts.view(np.int64)), pa.array(doc[text]), pa.array(classes[text].astype(np.int16)),
-                         pa.array(need[text].astype(np.int32))], names=["part", "doc_id", "dealt", "need"])
+                        [pa.array((parts >> np.uint64(16)).view(np.int64)), pa.array(doc[text]),
+                         pa.array(need[text].astype(np.int32))], names=["part", "doc_id", "need"])
     return run
 
 
@@ -177,11 +184,12 @@ def _likely_links(parts: DataFrame) -> DataFrame:
     The hub of a part is its smallest document. Two alike documents have at least
     ``need`` parts in common. These have at most as many hubs as either document
     has in all, so one hub holds at least an equal share of them for both: links
-    with fewer parts than such a share can go.
+    with fewer parts than such a share can go. A document dealt in two size classes
+    with the same need has them counted together, which only keeps more links.
     """
     shared = parts.withColumn("hub", F.min("doc_id").over(Window.partitionBy("part"))).filter("hub != doc_id")
-    links = shared.groupBy("doc_id", "dealt", "need", "hub").agg(F.count("*").alias("common"))
-    hubs = F.count("*").over(Window.partitionBy("doc_id", "dealt", "need")) + 1  # it may be a hub itself
+    links = shared.groupBy("doc_id", "need", "hub").agg(F.count("*").alias("common"))
+    hubs = F.count("*").over(Window.partitionBy("doc_id", "need")) + 1  # it may be a hub itself
     return links.withColumn("hubs", hubs).filter("common * hubs >= need").select("doc_id", "hub").distinct()
 
 
@@ -317,12 +325,12 @@ def join_similar(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     # Equal sets have equal parts, so it does no harm if some copies pass.
     parts = (thin_out(texts, first.select(F.col("first").alias("doc_id")), "doc_id")
-             .mapInArrow(_deal(rule, marks), "part bigint, doc_id bigint, dealt smallint, need int"))
+             .mapInArrow(_deal(rule, marks), "part bigint, doc_id bigint, need int"))
     families = connected_components(_likely_links(parts), "doc_id", "hub")
     members = stage(families.join(first, families["node"] == first["first"])
                     .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles", "copies"),
                     "families")
-    tokens = (thin_out(texts, members, "doc_id").join(_place(members), "doc_id")
+    tokens = (join_small(thin_out(texts, members, "doc_id"), _place(members), ["doc_id"], max_rows=BROADCAST_IDS)
               .mapInArrow(_tokens(rule), "family bigint, chunks int, doc_id bigint, copies bigint, tokens binary"))
     weight = members.agg(F.sum(F.col("n_shingles") + SET_COST)).first()[0] or 0
     found = stage(
@@ -350,11 +358,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     share a doc_id, they stay if one of them does. Rows without a doc_id stay.
     """
     joined = join_similar(docs, Likeness(words=5, percent=80))
-    kept = stage(joined.filter("component_id = doc_id or doc_id is null").groupBy(F.col("doc_id").alias("kept_id"))
-                 .agg((F.col("kept_id").isNotNull() & (F.count("*") > 1)).alias("repeated")), "kept")
-    same = F.col("doc_id").eqNullSafe(kept["kept_id"])
-    repeated = kept.filter("repeated")
+    # Most documents stay as they are, so only the ids of the others meet the texts.
+    others = stage(joined.filter("doc_id is not null").groupBy(F.col("doc_id").alias("other_id"))
+                   .agg(F.count(F.when(F.col("component_id") == F.col("doc_id"), 1)).alias("heads"))
+                   .filter("heads != 1"), "others")
+    same = docs["doc_id"] == others["other_id"]
+    kept = join_small(docs, others, same, "left_anti", max_rows=BROADCAST_IDS)
+    repeated = others.filter("heads > 1")
     if repeated.isEmpty():
-        return docs.join(kept, same, "left_semi")
-    return docs.join(kept.filter("not repeated"), same, "left_semi").unionByName(
-        docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+        return kept
+    return kept.unionByName(join_small(docs, repeated, same, "left_semi", max_rows=BROADCAST_IDS)
+                            .dropDuplicates(["doc_id", "text"]))
