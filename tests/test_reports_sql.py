@@ -31,3 +31,9 @@ def test_job_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     df = JOBS[name](spark, data_dir)
     assert_same_bag(df, job_sql.load(name), data_dir)
+
+
+def test_audit_keeps_each_line_once_for_all_days(spark, data_root, capsys):
+    warehouse.stock_history_audit(spark, f"{data_root}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Generate" not in plan
